@@ -63,7 +63,7 @@ def label_of(labels: dict[str, str], key: Column) -> Column:
     pairs = []
     for k, v in labels.items():
         pairs += [F.lit(k), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), key)
+    return F.try_element_at(F.create_map(*pairs), key)
 
 
 def features_complete(prefix: str = "") -> Column:
