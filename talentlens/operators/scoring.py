@@ -77,10 +77,12 @@ def features_complete(prefix: str = "") -> Column:
 
 def assess_requests(
     validated: DataFrame,
-    emp: DataFrame,
+    emp: DataFrame | None,
     scorers: dict[str, Scorer],
     labels: dict[str, str],
     known_categories: DataFrame | None = None,
+    stats: dict | None = None,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """The scoring response for every validated request.
 
@@ -102,15 +104,21 @@ def assess_requests(
     scored = rejected
     for part in scored_parts:
         scored = scored.unionByName(part, allowMissingColumns=True)
-    return respond(scored, emp, labels)
+    return respond(scored, emp, labels, stats, ratings)
 
 
-def respond(scored: DataFrame, emp: DataFrame, labels: dict[str, str]) -> DataFrame:
-    """Round the prediction, compare it with the workforce, add tier, advice and label."""
-    stats = population_stats(emp)
+def respond(
+    scored: DataFrame, emp: DataFrame | None, labels: dict[str, str],
+    stats: dict | None = None, ratings: DataFrame | None = None,
+) -> DataFrame:
+    """Round the prediction, compare it with the workforce, add tier, advice and label.
+
+    The workforce is ``emp``, or ``stats`` and ``ratings`` prepared once by the caller.
+    """
+    stats = stats or population_stats(emp)
     ok = F.col("status") == "ok"
     pred = scored.withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3)))
-    stood = with_standing(pred, emp, "predicted_rating", stats)
+    stood = with_standing(pred, emp, "predicted_rating", stats, ratings)
     return stood.select(
         "request_id", "received_at", "status", "error_code", "model_key",
         F.when(ok, label_of(labels, F.col("model_key"))).alias("model_used"),

@@ -50,23 +50,34 @@ def population_stats(emp: DataFrame) -> dict[str, float | int | None]:
     return {"rows": row["rows"], "rated": row["rated"], "mean": row["mean"]}
 
 
-def rated_below(emp: DataFrame, keys: DataFrame) -> DataFrame:
+def ratings_by_key(emp: DataFrame) -> DataFrame:
+    """Usable ratings counted per c(r): one row per distinct key, ``value`` and ``w``."""
+    return (
+        emp.where(is_usable("performance_rating"))
+        .groupBy(first_key_above("performance_rating").alias("value"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+
+
+def rated_below(emp: DataFrame | None, keys: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
     """For each requested thousandths ``key``: rows with a usable rating strictly below it.
 
-    Ratings are reduced to counts per c(r), unioned with the requested keys at weight 0, and
-    the running totals come from the distributed cumulative histogram. The result has one
-    row per distinct requested key, bounded by the distinct 3-place values requested.
+    Ratings are reduced to counts per c(r) (or taken from ``ratings``, the output of
+    ``ratings_by_key``), unioned with the requested keys at weight 0, and the running
+    totals come from the distributed cumulative histogram. The result has one row per
+    distinct requested key, bounded by the distinct 3-place values requested.
     """
-    ratings = emp.where(is_usable("performance_rating")).select(
+    by_key = ratings if ratings is not None else ratings_by_key(emp)
+    ratings = by_key.select(
         F.lit("r").alias("column_name"),
-        first_key_above("performance_rating").alias("value"),
-        F.lit(1).alias("w"),
+        F.col("value").cast("long").alias("value"),
+        F.col("w").cast("long").alias("w"),
         F.lit(False).alias("requested"),
     )
     requested = keys.select(
         F.lit("r").alias("column_name"),
         F.col("key").cast("long").alias("value"),
-        F.lit(0).alias("w"),
+        F.lit(0).cast("long").alias("w"),
         F.lit(True).alias("requested"),
     ).distinct()
     cum = cumulative_histogram(ratings.unionByName(requested), weight="w", flag="requested")
@@ -85,17 +96,20 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows
 
 
 def with_standing(
-    scored: DataFrame, emp: DataFrame, prediction: str, stats: dict | None = None
+    scored: DataFrame, emp: DataFrame | None, prediction: str, stats: dict | None = None,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """Add average_rating, difference_from_average and percentile for a 3-place column.
 
     ``prediction`` must already be rounded to 3 places; rows where it is null get nulls.
+    The population is ``emp``, or ``stats`` plus ``ratings`` (from ``ratings_by_key``)
+    prepared once, as a stream does.
     """
     stats = stats or population_stats(emp)
     rows, mean = stats["rows"], stats["mean"]
     keyed = scored.withColumn("_key", grid_key(prediction))
     keys = keyed.where(F.col("_key").isNotNull()).select(F.col("_key").alias("key"))
-    lookup = rated_below(emp, keys).withColumnRenamed("key", "_key")
+    lookup = rated_below(emp, keys, ratings).withColumnRenamed("key", "_key")
     joined = join_small(keyed, lookup, "_key", "left")
     has = F.col(prediction).isNotNull()
     mean_lit = F.lit(mean).cast("double")

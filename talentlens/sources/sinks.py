@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_table(
+    df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+) -> None:
     """Write ``df`` to ``path``; the default mode replaces what an earlier run published there."""
     writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         # Keep padded text as it is: the CSV writer trims it unless told otherwise.
         writer = (
