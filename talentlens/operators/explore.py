@@ -219,38 +219,35 @@ CORRELATION_COLUMNS = list(S.NUMERIC_COLUMNS)
 def correlation_matrix(emp: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of numeric columns over rows where both are finite.
 
-    All 45 pairs are computed in one aggregation pass. Null when fewer than two rows or
-    either column is constant over them.
+    Each row is unpivoted into its 45 (pair, a, b) values inside the scan's stage and one
+    aggregation keyed by pair computes count, correlation and both variances; the partial
+    aggregation leaves at most 45 rows per task before the shuffle. Null when fewer than
+    two rows or either column is constant over them.
     """
     cols = CORRELATION_COLUMNS
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            va, vb = finite(F.col(a).cast("double")), finite(F.col(b).cast("double"))
-            both = va.isNotNull() & vb.isNotNull()
-            xa, xb = F.when(both, va), F.when(both, vb)
-            key = f"{a}__{b}"
-            aggs += [
-                F.count_if(both).alias(f"{key}__n"),
-                F.corr(xa, xb).alias(f"{key}__r"),
-                F.var_samp(xa).alias(f"{key}__va"),
-                F.var_samp(xb).alias(f"{key}__vb"),
-            ]
-            pairs.append((a, b, key))
-    wide = emp.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    values = {c: finite(F.col(c).cast("double")) for c in cols}
+    stacked = emp.select(F.inline(F.array(*[
         F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.col(f"{k}__n").alias("pair_count"),
-            F.when(
-                (F.col(f"{k}__n") >= 2) & (F.col(f"{k}__va") > 0) & (F.col(f"{k}__vb") > 0),
-                F.col(f"{k}__r"),
-            ).alias("pearson"),
+            F.lit(i).alias("pair"),
+            values[a].alias("a"),
+            values[b].alias("b"),
         )
-        for a, b, k in pairs
-    ])))
+        for i, (a, b) in enumerate(pairs)
+    ]))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stats = stacked.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("pair_count"),
+        F.corr("a", "b").alias("r"),
+        F.var_samp("a").alias("va"),
+        F.var_samp("b").alias("vb"),
+    )
+    names = emp.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
+    return F.broadcast(names).join(stats, "pair", "left").select(
+        "column_a", "column_b",
+        F.coalesce(F.col("pair_count"), F.lit(0)).cast("long").alias("pair_count"),
+        F.when((F.col("pair_count") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0), F.col("r")).alias("pearson"),
+    )
 
 
 def _correlation_matrix_sql() -> str:

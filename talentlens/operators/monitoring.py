@@ -62,7 +62,7 @@ def unseen_request_categories(validated: DataFrame, emp: DataFrame) -> DataFrame
 
 def request_error_summary_sql(validated_sql: str) -> str:
     return f"""
-WITH v AS ({validated_sql.replace("SELECT request_id, received_at,", "SELECT request_id, received_at, source,", 1)})
+WITH v AS ({validated_sql})
 SELECT CAST(received_at AS DATE) AS received_day, source, coalesce(error_code, 'ok') AS outcome,
        CAST(count(*) AS BIGINT) AS request_count, CAST(count(DISTINCT request_id) AS BIGINT) AS distinct_requests
 FROM v GROUP BY ALL

@@ -23,6 +23,7 @@ from talentlens.functions import (
     round_binary,
 )
 from talentlens.operators.standing import population_stats, with_standing
+from talentlens.session import materialize
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -83,6 +84,7 @@ def assess_requests(
     known_categories: DataFrame | None = None,
     stats: dict | None = None,
     ratings: DataFrame | None = None,
+    durable: bool = True,
 ) -> DataFrame:
     """The scoring response for every validated request.
 
@@ -95,29 +97,33 @@ def assess_requests(
     if known_categories is not None:
         checked = mark_unknown_categories(validated, known_categories, "status", "error_code")
     ok = checked.where(F.col("status") == "ok")
-    scored_parts = []
+    # Keys served by the same scorer share one branch.
+    groups: dict[int, tuple[Scorer, list[str]]] = {}
     for key, scorer in scorers.items():
-        part = scorer(ok.where(F.col("model_key") == F.lit(key)))
-        scored_parts.append(part)
+        groups.setdefault(id(scorer), (scorer, []))[1].append(key)
     rejected = checked.where(F.col("status") != "ok").withColumn(
         "raw_prediction", F.lit(None).cast("double"))
     scored = rejected
-    for part in scored_parts:
+    for scorer, keys in groups.values():
+        part = scorer(ok.where(F.col("model_key").isin(*keys)))
         scored = scored.unionByName(part, allowMissingColumns=True)
-    return respond(scored, emp, labels, stats, ratings)
+    return respond(scored, emp, labels, stats, ratings, durable)
 
 
 def respond(
     scored: DataFrame, emp: DataFrame | None, labels: dict[str, str],
-    stats: dict | None = None, ratings: DataFrame | None = None,
+    stats: dict | None = None, ratings: DataFrame | None = None, durable: bool = True,
 ) -> DataFrame:
     """Round the prediction, compare it with the workforce, add tier, advice and label.
 
-    The workforce is ``emp``, or ``stats`` and ``ratings`` prepared once by the caller.
+    The workforce is ``emp``, or ``stats`` and ``ratings`` prepared once by the caller. The
+    scored rows are materialised once (see ``talentlens.session.materialize``): the
+    percentile lookup needs their distinct predictions before it can be joined back.
     """
     stats = stats or population_stats(emp)
     ok = F.col("status") == "ok"
-    pred = scored.withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3)))
+    pred = materialize(
+        scored.withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3))), durable)
     stood = with_standing(pred, emp, "predicted_rating", stats, ratings)
     return stood.select(
         "request_id", "received_at", "status", "error_code", "model_key",
@@ -172,7 +178,8 @@ def assess_employees(
     ok = F.col("status") == "ok"
     scored = scorer(rows.where(ok)).unionByName(
         rows.where(~ok).withColumn("raw_prediction", F.lit(None).cast("double")))
-    pred = scored.withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3)))
+    pred = materialize(
+        scored.withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3))))
     stood = with_standing(pred, emp, "predicted_rating", stats)
     return stood.select(
         "employee_id", "status", "predicted_rating", "average_rating",

@@ -20,7 +20,7 @@ from talentlens.ml import evaluation
 from talentlens.ml import models as M
 from talentlens.operators import scoring
 from talentlens.plans.requests import QUARANTINE_COLUMNS, write_quarantine
-from talentlens.session import output_path
+from talentlens.session import materialize, output_path
 from talentlens.sources.requests import validate_requests
 from talentlens.sources.sinks import write_table
 from talentlens.sources.tables import (
@@ -177,7 +177,7 @@ def assess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     scorers = {k: M.model_scorer(m) for k, m in models.items()}
     known = M.known_categories(spark, next(iter(models.values())))
     validated = validate_requests(read_score_requests(spark, data_dir))
-    checked = scoring.mark_unknown_categories(validated, known, "status", "error_code")
+    checked = materialize(scoring.mark_unknown_categories(validated, known, "status", "error_code"))
     write_quarantine(
         spark, checked.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS), "assessed_requests")
     return scoring.assess_requests(checked, read_employees(spark, data_dir), scorers, labels)

@@ -78,3 +78,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
+
+
+def materialize(df, durable: bool = True):
+    """Compute ``df`` once for several consumers.
+
+    Durable: a reliable checkpoint under ``spark.checkpoint.dir``, which also survives a lost
+    executor and cuts the lineage. Otherwise a cache, as inside a replayable micro-batch.
+    """
+    if durable:
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint()
+    return df.cache()
