@@ -5,9 +5,12 @@ One preprocessor is fitted on the training rows and shared by every model:
 * gender and department are indexed in ascending code-point order and one-hot encoded,
   with an extra slot for values never seen in training (always zero while fitting);
 * the nine numeric features are standardised (mean 0, sample deviation 1);
-* ``features_full`` (all slots) feeds the trees; ``features_linear`` drops the smallest
-  category of each text feature and the unseen slots, so the least-squares design has full
-  rank next to the intercept.
+* ``features_linear`` holds the scaled numbers and the one-hot slots without the smallest
+  category of each text feature and without the unseen slots, so the least-squares design
+  has full rank next to the intercept; ``features_full`` keeps every slot;
+* ``features_tree`` holds the scaled numbers and the two category indexes, marked nominal,
+  so trees split on categories directly (11 features instead of one per category, which
+  keeps forest training cheap as departments multiply).
 
 Each saved model is a ``PipelineModel`` of the preprocessor stages plus the model, so a
 loaded model scores raw feature columns directly.
@@ -35,12 +38,13 @@ from pyspark.sql import functions as F
 
 from talentlens import schema as S
 from talentlens.functions import finite
+from talentlens.session import spread
 
 LABEL = S.TARGET
 PREDICTION = "raw_prediction"
 _INTERNAL = [
     "gender_idx", "department_idx", "gender_onehot", "department_onehot", "numeric_raw",
-    "numeric_scaled", "features_full", "features_linear",
+    "numeric_scaled", "features_full", "features_linear", "features_tree",
 ]
 
 
@@ -93,6 +97,10 @@ def preprocessor_pipeline() -> Pipeline:
             inputCols=["numeric_scaled", "gender_onehot", "department_onehot"],
             outputCol="features_full",
         ),
+        VectorAssembler(
+            inputCols=["numeric_scaled", "gender_idx", "department_idx"],
+            outputCol="features_tree",
+        ),
     ])
 
 
@@ -151,8 +159,12 @@ def catalog_specs(catalog: DataFrame, max_rows: int = 1000) -> list[ModelSpec]:
     ]
 
 
-def estimator_for(spec: ModelSpec, max_bins: int = 64):
-    """The Spark ML estimator a catalog entry describes."""
+def estimator_for(spec: ModelSpec, max_bins: int = 32, memory_mb: int = 512):
+    """The Spark ML estimator a catalog entry describes.
+
+    ``max_bins`` must be at least the largest category count (plus the unseen slot);
+    ``memory_mb`` lets each pass over the data grow more tree nodes at once.
+    """
     if spec.family == "linear":
         return LinearRegression(
             featuresCol="features_linear", labelCol=LABEL, predictionCol=PREDICTION,
@@ -161,16 +173,17 @@ def estimator_for(spec: ModelSpec, max_bins: int = 64):
         )
     if spec.family == "tree":
         return DecisionTreeRegressor(
-            featuresCol="features_full", labelCol=LABEL, predictionCol=PREDICTION,
+            featuresCol="features_tree", labelCol=LABEL, predictionCol=PREDICTION,
             maxDepth=spec.max_depth or 8, seed=spec.seed if spec.seed is not None else S.SPLIT_SEED,
-            maxBins=max_bins,
+            maxBins=max_bins, maxMemoryInMB=memory_mb, cacheNodeIds=True,
         )
     if spec.family == "forest":
         return RandomForestRegressor(
-            featuresCol="features_full", labelCol=LABEL, predictionCol=PREDICTION,
+            featuresCol="features_tree", labelCol=LABEL, predictionCol=PREDICTION,
             numTrees=spec.num_trees or 100, maxDepth=spec.max_depth or 8,
             seed=spec.seed if spec.seed is not None else S.SPLIT_SEED,
             featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, maxBins=max_bins,
+            maxMemoryInMB=memory_mb, cacheNodeIds=True,
         )
     raise ValueError(f"unknown model family {spec.family!r} for {spec.model_key}")
 
@@ -181,12 +194,14 @@ def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel,
     The prepared training rows are cached for the fits and released afterwards.
     """
     preprocessor = fit_preprocessor(train)
-    prepared = preprocessor.transform(train).select(
-        "features_full", "features_linear", LABEL).cache()
+    largest = max([len(v) + 1 for v in category_labels(preprocessor).values()] + [1])
+    bins = max(32, largest)
+    prepared = spread(preprocessor.transform(train).select(
+        "features_tree", "features_linear", LABEL)).cache()
     try:
         models = {}
         for spec in specs:
-            fitted = estimator_for(spec).fit(prepared)
+            fitted = estimator_for(spec, max_bins=bins).fit(prepared)
             models[spec.model_key] = PipelineModel(stages=[*preprocessor.stages, fitted])
     finally:
         prepared.unpersist()
@@ -196,7 +211,7 @@ def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel,
 def model_scorer(model: PipelineModel):
     """A scorer (see ``talentlens.operators.scoring``) backed by a fitted pipeline."""
     def score(df: DataFrame) -> DataFrame:
-        out = model.transform(df)
+        out = model.transform(spread(df))
         return out.drop(*[c for c in _INTERNAL if c in out.columns])
     return score
 

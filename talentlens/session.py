@@ -90,3 +90,16 @@ def materialize(df, durable: bool = True):
         checkpoint_root(df.sparkSession)
         return df.checkpoint()
     return df.cache()
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over at least the cluster's default parallelism.
+
+    A large input already has more partitions than cores and is returned unchanged; a small
+    one (a few row groups) is spread before CPU-heavy per-row work such as model fitting or
+    scoring, which would otherwise run in one or two tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
