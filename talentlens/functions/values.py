@@ -5,6 +5,8 @@ All helpers return JVM-side expressions, so they stay inside whole-stage code ge
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,17 +32,34 @@ def is_usable(c: Column | str) -> Column:
     return F.coalesce(F.abs(c) < F.lit(_INF), F.lit(False))
 
 
+def _small_rounds_up(places: int) -> tuple[float, bool]:
+    """The double nearest half a unit in the last place, and whether it lies above that half."""
+    half = 5 * 10.0 ** -(places + 1)
+    exact = Decimal(half) - Decimal(5) * Decimal(10) ** -(places + 1)
+    return half, exact > 0
+
+
 def round_binary(c: Column | str, places: int) -> Column:
     """Round to ``places`` decimals on the exact binary value of the double.
 
     This is the rounding of Python's ``round``: 2.675 is stored as 2.67499999..., so it
     gives 2.67, where Spark's ``round`` and ``bround`` give 2.68. ``format_number`` with a
-    pattern formats the exact binary value with half-even rounding. Non-finite input gives
-    null, and adding 0.0 turns a negative zero into zero.
+    pattern formats the exact binary value with half-even rounding, except below one unit
+    in the last place, where the JVM's formatter rounds the stored 0.0005 (just above the
+    tie) down; values of that size are decided directly against the half-unit double.
+    Non-finite input gives null, and adding 0.0 turns a negative zero into zero.
     """
+    x = finite(c)
     pattern = "0." + "0" * places if places > 0 else "0"
-    text = F.call_function("format_number", finite(c), F.lit(pattern))
-    return text.try_cast("double") + F.lit(0.0)
+    text = F.call_function("format_number", x, F.lit(pattern))
+    formatted = text.try_cast("double") + F.lit(0.0)
+    if places <= 0:
+        return formatted
+    unit = 10.0 ** -places
+    half, half_above_tie = _small_rounds_up(places)
+    up = F.abs(x) >= F.lit(half) if half_above_tie else F.abs(x) > F.lit(half)
+    small = F.when(up, F.signum(x) * F.lit(unit)).otherwise(F.lit(0.0)) + F.lit(0.0)
+    return F.when(F.abs(x) < F.lit(unit), small).otherwise(formatted)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from talentlens import schema as S
 from talentlens.functions import finite
 from talentlens.operators.ranks import cumulative_histogram, values_at_ranks
+from talentlens.session import spread
 
 PROFILE_COLUMNS = [c for c in S.NUMERIC_COLUMNS]
 QUARTILES = (0.25, 0.5, 0.75)
@@ -227,7 +228,7 @@ def correlation_matrix(emp: DataFrame) -> DataFrame:
     cols = CORRELATION_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     values = {c: finite(F.col(c).cast("double")) for c in cols}
-    stacked = emp.select(F.inline(F.array(*[
+    stacked = spread(emp).select(F.inline(F.array(*[
         F.struct(
             F.lit(i).alias("pair"),
             values[a].alias("a"),

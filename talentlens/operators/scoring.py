@@ -23,7 +23,7 @@ from talentlens.functions import (
     round_binary,
 )
 from talentlens.operators.standing import population_stats, with_standing
-from talentlens.session import materialize
+from talentlens.session import materialize, spread
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -278,14 +278,16 @@ def scenario_rows(scenarios: DataFrame, max_rows: int = MAX_SCENARIOS) -> Column
     return F.array(*items)
 
 
-def apply_scenarios(emp: DataFrame, scenarios: DataFrame) -> DataFrame:
+def apply_scenarios(emp: DataFrame, scenarios: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per employee row and scenario, features replaced by non-null overrides.
 
-    Stored values stay available with a ``stored_`` prefix.
+    Stored values stay available with a ``stored_`` prefix; ``extra`` columns of ``emp``
+    (computed once per employee, before the rows multiply) are carried along.
     """
-    paired = emp.select(
+    paired = spread(emp).select(
         *S.COLUMN_NAMES,
         *[F.col(c).alias("stored_" + c) for c in S.FEATURES],
+        *[F.col(c) for c in extra],
         F.explode(scenario_rows(scenarios)).alias("_s"),
     )
     override_fields = set(scenarios.schema["overrides"].dataType.fieldNames())
@@ -298,6 +300,7 @@ def apply_scenarios(emp: DataFrame, scenarios: DataFrame) -> DataFrame:
             for c in S.COLUMN_NAMES if c != "employee_id"
         ],
         *[F.col("stored_" + c) for c in S.FEATURES],
+        *[F.col(c) for c in extra],
     )
 
 
@@ -354,20 +357,26 @@ def scenario_impact_by_department(emp: DataFrame, scenarios: DataFrame) -> DataF
     Scenario pairs are generated and reduced in the same stage (partial aggregation), so
     only one row per task, scenario and department crosses the shuffle.
     """
-    eff = apply_scenarios(emp, scenarios)
-    base = fixed_score(*[F.col("stored_" + c) for c in (
-        "manager_rating", "projects_completed", "training_hours", "attendance_pct",
-        "overtime_hours", "promotion_status")])
-    scen = fixed_score()
+    with_base = emp.where(F.col("department").isNotNull()).withColumn("_baseline", fixed_score())
+    eff = apply_scenarios(with_base, scenarios, extra=("_baseline",))
     both = eff.select(
         "scenario_id", F.col("stored_department").alias("department"),
-        base.alias("b"), scen.alias("s"),
-    ).where(F.col("department").isNotNull() & F.col("b").isNotNull() & F.col("s").isNotNull())
+        F.col("_baseline").alias("b"), fixed_score().alias("s"),
+    ).where(F.col("b").isNotNull() & F.col("s").isNotNull())
+    # Both values lie on the thousandths grid, so sums are taken exactly in integer
+    # thousandths: the means then round the same way whatever the partitioning.
+    kb = F.round(F.col("b") * 1000).cast("long")
+    ks = F.round(F.col("s") * 1000).cast("long")
+    n = F.count(F.lit(1))
+
+    def mean(k):
+        return round_binary(F.sum(k).cast("double") / n / F.lit(1000.0), 3)
+
     return both.groupBy("scenario_id", "department").agg(
-        F.count(F.lit(1)).alias("scored_rows"),
-        round_binary(F.avg("b"), 3).alias("mean_baseline"),
-        round_binary(F.avg("s"), 3).alias("mean_scenario"),
-        round_binary(F.avg(F.col("s") - F.col("b")), 3).alias("mean_change"),
+        n.alias("scored_rows"),
+        mean(kb).alias("mean_baseline"),
+        mean(ks).alias("mean_scenario"),
+        mean(ks - kb).alias("mean_change"),
     )
 
 
@@ -386,9 +395,12 @@ WITH x AS (
   SELECT scenario_id, department, b, {_DUCK_SCORE} AS sv FROM x
 )
 SELECT scenario_id, department, CAST(count(*) AS BIGINT) AS scored_rows,
-       CAST(printf('%.3f', avg(b)) AS DOUBLE) + 0.0 AS mean_baseline,
-       CAST(printf('%.3f', avg(sv)) AS DOUBLE) + 0.0 AS mean_scenario,
-       CAST(printf('%.3f', avg(sv - b)) AS DOUBLE) + 0.0 AS mean_change
-FROM p WHERE department IS NOT NULL AND b IS NOT NULL AND sv IS NOT NULL
+       CAST(printf('%.3f', CAST(sum(kb) AS DOUBLE) / count(*) / 1000.0) AS DOUBLE) + 0.0 AS mean_baseline,
+       CAST(printf('%.3f', CAST(sum(ks) AS DOUBLE) / count(*) / 1000.0) AS DOUBLE) + 0.0 AS mean_scenario,
+       CAST(printf('%.3f', CAST(sum(ks - kb) AS DOUBLE) / count(*) / 1000.0) AS DOUBLE) + 0.0 AS mean_change
+FROM (
+  SELECT scenario_id, department, CAST(round(b * 1000) AS BIGINT) AS kb, CAST(round(sv * 1000) AS BIGINT) AS ks
+  FROM p WHERE department IS NOT NULL AND b IS NOT NULL AND sv IS NOT NULL
+) q
 GROUP BY scenario_id, department
 """
