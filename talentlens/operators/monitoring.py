@@ -28,8 +28,13 @@ def request_error_summary(validated: DataFrame) -> DataFrame:
     )
 
 
-def daily_distinct_requests_approx(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row counts and HyperLogLog distinct request IDs per UTC day and source."""
+def daily_distinct_requests_approx(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Exact row counts and HyperLogLog++ distinct request IDs per UTC day and source.
+
+    Sketches merge across tasks, so no group's IDs are ever shuffled. ``rsd`` 0.005 gives
+    65,536 registers per group: a group of a dozen IDs then loses one to a register
+    collision with a probability of about 0.1%.
+    """
     return requests.groupBy(F.to_date("received_at").alias("received_day"), "source").agg(
         F.count(F.lit(1)).alias("request_count"),
         F.approx_count_distinct("request_id", rsd).alias("approx_distinct_requests"),

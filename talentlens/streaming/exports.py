@@ -69,9 +69,14 @@ def loaded_lines(spark: SparkSession, out_root: str) -> DataFrame:
     return out
 
 
+# Sums are kept as exact decimals so the panel does not depend on how files fall into batches.
+_EXACT = "decimal(38,10)"
+
+
 def _increments(typed_ok: DataFrame) -> DataFrame:
     """Per-department sums one batch adds to the panel."""
-    r, s = finite("performance_rating"), finite("salary")
+    r = finite("performance_rating").cast(_EXACT)
+    s = finite("salary").cast(_EXACT)
     return (
         typed_ok.where(F.col("department").isNotNull())
         .groupBy("department")
@@ -93,8 +98,8 @@ def summarize_increments(increments: DataFrame) -> DataFrame:
     return totals.select(
         "department",
         F.col("employee_count").cast("long").alias("employee_count"),
-        round_binary(F.try_divide("rating_sum", "rating_n"), 2).alias("avg_performance"),
-        round_binary(F.try_divide("salary_sum", "salary_n"), 2).alias("avg_salary"),
+        round_binary(F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_n")), 2).alias("avg_performance"),
+        round_binary(F.try_divide(F.col("salary_sum").cast("double"), F.col("salary_n")), 2).alias("avg_salary"),
     )
 
 
