@@ -62,9 +62,18 @@ def round_binary(c: Column | str, places: int) -> Column:
     return F.when(F.abs(x) < F.lit(unit), small).otherwise(formatted)
 
 
+# The white space trimmed from text: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def strip_space(c: Column | str) -> Column:
+    """Remove white space at both ends (a character-set trim, no regular expression)."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
-    """Trim spaces and tabs (and other white space) at both ends; empty becomes null."""
-    trimmed = F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Trim white space at both ends; empty becomes null."""
+    trimmed = strip_space(c)
     return F.when(trimmed != "", trimmed)
 
 
