@@ -1,8 +1,9 @@
 """The searchable employee directory: search, filters, paging and display records.
 
 Search and the two equality filters fuse into one ``Filter`` over the scan; the equalities
-reach the Parquet reader as pushed filters. A page is a top-k (``TakeOrderedAndProject``)
-holding ``page * limit`` rows per task, so no task sorts the whole table.
+reach the Parquet reader as pushed filters. An early page is a top-k
+(``TakeOrderedAndProject``) holding ``page * limit`` rows per task; a deep page numbers the
+matches by range slices, so no task sorts the whole table either way.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from talentlens import schema as S
 from talentlens.functions import promotion_label, rating_band, round_binary
+from talentlens.session import checkpoint_root
 
 
 def _check_paging(page: int, limit: int) -> None:
@@ -105,6 +107,35 @@ FROM (
 """
 
 
+# Pages ending within this many rows use a top-k; deeper pages number rows by range slices.
+TOP_K_ROWS = 10_000
+
+
+def number_in_order(df: DataFrame, order: list) -> DataFrame:
+    """Add a 1-based ``row_number`` in ``order`` without sorting the table in one task.
+
+    Rows are range-partitioned by the order into slices (checkpointed, so the numbering and
+    the slice sizes see the same slices), numbered within each slice, and shifted by the
+    sizes of the slices before it, a table of one row per slice.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_slice",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    return (
+        local.join(F.broadcast(offsets), "_slice")
+        .withColumn("row_number", (F.col("_local") + F.col("_offset")).cast("bigint"))
+        .drop("_slice", "_local", "_offset")
+    )
+
+
 def directory_page(
     emp: DataFrame,
     search: str = "",
@@ -112,19 +143,28 @@ def directory_page(
     gender: str = "",
     page: int = 1,
     limit: int = 10,
+    top_k_rows: int = TOP_K_ROWS,
 ) -> DataFrame:
     """Rows ``(page-1)*limit+1`` to ``page*limit`` of the matches in directory order.
 
-    Rounding and labels are applied to the page only. A page past the end is empty.
+    Early pages are a top-k holding ``page * limit`` rows per task; a top-k merges that many
+    rows from every task in one place, so pages ending beyond ``top_k_rows`` number the
+    matches by range slices instead. Rounding and labels are applied to the page only. A
+    page past the end is empty.
     """
     _check_paging(page, limit)
     start = (page - 1) * limit
-    ordered = search_employees(emp, search, department, gender).orderBy(*directory_order())
-    sliced = ordered.offset(start).limit(limit) if start else ordered.limit(limit)
-    numbered = sliced.withColumn(
-        "row_number",
-        (F.row_number().over(Window.orderBy(*directory_order())) + F.lit(start)).cast("bigint"),
-    )
+    matches = search_employees(emp, search, department, gender)
+    if page * limit <= top_k_rows:
+        ordered = matches.orderBy(*directory_order())
+        sliced = ordered.offset(start).limit(limit) if start else ordered.limit(limit)
+        numbered = sliced.withColumn(
+            "row_number",
+            (F.row_number().over(Window.orderBy(*directory_order())) + F.lit(start)).cast("bigint"),
+        )
+    else:
+        numbered = number_in_order(matches, directory_order()).where(
+            (F.col("row_number") > start) & (F.col("row_number") <= start + limit))
     return display_columns(numbered).select("row_number", *S.COLUMN_NAMES, "rating_band", "promotion_label")
 
 

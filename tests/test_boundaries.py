@@ -88,3 +88,16 @@ def test_standing_at_three_and_a_half(spark, emp):
     r = standing.with_standing(scored, emp, "p").orderBy("p").collect()
     assert r[0].p is None and r[0].percentile is None
     assert (r[1].average_rating, r[1].difference_from_average, r[1].percentile) == (3.668, -0.168, 25.0)
+
+
+def test_deep_pages_number_rows_like_the_top_k(spark, medium_dir):
+    from talentlens.sources.tables import read_employees
+
+    emp = read_employees(spark, medium_dir)
+    for page in (1, 7, 40):
+        top = directory.directory_page(emp, department="IT", page=page, limit=25)
+        deep = directory.directory_page(emp, department="IT", page=page, limit=25, top_k_rows=0)
+        assert top.collect() == deep.orderBy("row_number").collect()
+    total = directory.directory_page_info(emp, department="IT", page=1, limit=25).first().total
+    last = directory.directory_page(emp, department="IT", page=1, limit=total + 5, top_k_rows=0)
+    assert [r.row_number for r in last.orderBy("row_number").collect()] == list(range(1, total + 1))
