@@ -82,3 +82,19 @@ def in_range(c: Column | str, low: float, high: float, low_inclusive: bool, high
     lo = c >= F.lit(low) if low_inclusive else c > F.lit(low)
     hi = c <= F.lit(high) if high_inclusive else c < F.lit(high)
     return lo & hi
+
+
+_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    return F.timestamp_micros(F.floor(micros / F.lit(_HOUR_MICROS)) * F.lit(_HOUR_MICROS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlens.functions.values import utc_day
 from talentlens.operators.standing import join_small
 
 
@@ -20,7 +21,7 @@ def request_error_summary(validated: DataFrame) -> DataFrame:
     """
     return (
         outcome(validated)
-        .groupBy(F.to_date("received_at").alias("received_day"), "source", "outcome")
+        .groupBy(utc_day("received_at").alias("received_day"), "source", "outcome")
         .agg(
             F.count(F.lit(1)).alias("request_count"),
             F.count_distinct("request_id").alias("distinct_requests"),
@@ -35,7 +36,7 @@ def daily_distinct_requests_approx(requests: DataFrame, rsd: float = 0.005) -> D
     65,536 registers per group: a group of a dozen IDs then loses one to a register
     collision with a probability of about 0.1%.
     """
-    return requests.groupBy(F.to_date("received_at").alias("received_day"), "source").agg(
+    return requests.groupBy(utc_day("received_at").alias("received_day"), "source").agg(
         F.count(F.lit(1)).alias("request_count"),
         F.approx_count_distinct("request_id", rsd).alias("approx_distinct_requests"),
     )
