@@ -459,3 +459,77 @@ SELECT department, position, employee_id, performance_rating FROM (
   FROM employees WHERE department IS NOT NULL AND isfinite(performance_rating)
 ) t WHERE position <= 10
 """
+
+
+def salary_band_report(emp: DataFrame, band_width: float = 25_000.0) -> DataFrame:
+    """Head count, rated count, mean rating and promotion rate per department and pay band.
+
+    A band is ``[k * band_width, (k + 1) * band_width)`` of the stored salary; rows without
+    a finite salary or department form no band. One hash aggregation on (department, band).
+    """
+    s = finite("salary")
+    band = F.floor(s / F.lit(float(band_width))).cast("long")
+    grouped = (
+        emp.where(F.col("department").isNotNull() & s.isNotNull())
+        .groupBy("department", band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("employee_count"),
+            F.count_if(is_usable("performance_rating")).alias("rated_count"),
+            _mean2("performance_rating").alias("avg_performance"),
+            _promotion_rate().alias("promotion_rate"),
+        )
+    )
+    return grouped.select(
+        "department",
+        (F.col("band").cast("double") * F.lit(float(band_width))).alias("band_low"),
+        ((F.col("band") + 1).cast("double") * F.lit(float(band_width))).alias("band_high"),
+        "employee_count", "rated_count", "avg_performance", "promotion_rate",
+    )
+
+
+SALARY_BAND_REPORT_SQL = """
+WITH e AS (
+  SELECT department, performance_rating, promotion_status,
+         CAST(floor(salary / 25000.0) AS BIGINT) AS band
+  FROM employees WHERE department IS NOT NULL AND isfinite(salary)
+)
+SELECT department, CAST(band AS DOUBLE) * 25000.0 AS band_low, CAST(band + 1 AS DOUBLE) * 25000.0 AS band_high,
+       CAST(count(*) AS BIGINT) AS employee_count,
+       CAST(count(CASE WHEN isfinite(performance_rating) THEN 1 END) AS BIGINT) AS rated_count,
+       CAST(printf('%.2f', avg(CASE WHEN isfinite(performance_rating) THEN performance_rating END)) AS DOUBLE) + 0.0 AS avg_performance,
+       CAST(printf('%.2f', avg(promotion_status) * 100.0) AS DOUBLE) + 0.0 AS promotion_rate
+FROM e GROUP BY department, band
+"""
+
+
+def attendance_risk_list(emp: DataFrame) -> DataFrame:
+    """Rows with attendance below 90 and overtime above 45, with their department's at-risk share.
+
+    The share is 100 times the department's at-risk rows over all its rows, from a per-
+    department aggregate (one row per department) joined back after a size check.
+    """
+    from talentlens.operators.standing import join_small
+
+    att = finite("attendance_pct")
+    risk = F.coalesce((att < F.lit(S.LOW_ATTENDANCE_BELOW)) & (F.col("overtime_hours") > F.lit(S.HIGH_OVERTIME_ABOVE)), F.lit(False))
+    depts = (
+        emp.where(F.col("department").isNotNull())
+        .groupBy("department")
+        .agg((F.lit(100.0) * F.count_if(risk) / F.count(F.lit(1))).alias("department_risk_share"))
+    )
+    at_risk = emp.where(risk & F.col("department").isNotNull()).select(
+        "employee_id", "department", "attendance_pct", "overtime_hours", "performance_rating")
+    return join_small(at_risk, depts, "department", "left")
+
+
+ATTENDANCE_RISK_LIST_SQL = """
+WITH d AS (
+  SELECT department,
+         100.0 * count(*) FILTER (WHERE isfinite(attendance_pct) AND attendance_pct < 90 AND overtime_hours > 45) / count(*)
+           AS department_risk_share
+  FROM employees WHERE department IS NOT NULL GROUP BY department
+)
+SELECT e.department, e.employee_id, e.attendance_pct, e.overtime_hours, e.performance_rating, d.department_risk_share
+FROM employees e JOIN d ON e.department = d.department
+WHERE isfinite(e.attendance_pct) AND e.attendance_pct < 90 AND e.overtime_hours > 45
+"""

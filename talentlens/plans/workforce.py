@@ -163,3 +163,11 @@ def employee_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def department_median_salary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing.department_median_salary_approx(read_employees(spark, data_dir))
+
+
+def salary_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.salary_band_report(read_employees(spark, data_dir))
+
+
+def attendance_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.attendance_risk_list(read_employees(spark, data_dir))
