@@ -20,7 +20,7 @@ from talentlens.ml import evaluation
 from talentlens.ml import models as M
 from talentlens.operators import scoring
 from talentlens.plans.requests import QUARANTINE_COLUMNS, write_quarantine
-from talentlens.session import materialize, output_path
+from talentlens.session import materialize, output_path, spread
 from talentlens.sources.requests import validate_requests
 from talentlens.sources.sinks import write_table
 from talentlens.sources.tables import (
@@ -88,7 +88,7 @@ def held_out(emp: DataFrame) -> DataFrame:
 def scored_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out row scored by every saved model, with ``model_key``."""
     specs, models = saved_models(spark, data_dir)
-    test = held_out(read_employees(spark, data_dir))
+    test = materialize(spread(held_out(read_employees(spark, data_dir))))
     parts = [
         M.model_scorer(models[s.model_key])(test).withColumn("model_key", F.lit(s.model_key))
         for s in specs
@@ -131,8 +131,8 @@ def batch_score_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     specs, models = saved_models(spark, data_dir)
     complete = M.complete_rows(read_employees(spark, data_dir))
     known = M.known_categories(spark, models[specs[0].model_key])
-    rows = scoring.mark_unknown_categories(
-        complete.withColumn("status", F.lit("ok")), known, "status", None)
+    rows = materialize(spread(scoring.mark_unknown_categories(
+        complete.withColumn("status", F.lit("ok")), known, "status", None)))
     parts = []
     for s in specs:
         ok = rows.where(F.col("status") == "ok")
