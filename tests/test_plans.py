@@ -34,7 +34,8 @@ def test_page_is_a_bounded_top_k(spark, small_dir):
 @pytest.mark.parametrize("job", [
     W.workforce_overview, W.department_summary, W.coaching_insights, W.performance_tiers,
     W.tier_mix_by_department, W.insight_frequency_by_department, W.mean_rating_by_feature_value,
-    R.score_scenarios_fixed_scorer, R.request_error_summary,
+    R.score_scenarios_fixed_scorer, R.request_error_summary, W.employee_standing,
+    W.rating_percentile_grid, R.assess_employees_fixed_scorer,
 ])
 def test_no_python_evaluation_or_pair_joins(spark, small_dir, job):
     p = plan(job(spark, small_dir))
