@@ -216,6 +216,11 @@ def similar_links(pairs: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFra
     return stream.mapInArrow(compare, "a string, b string, similarity double")
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFrame:
+    found = similar_links(pairs, texts, df).where(F.col("similarity") >= SIMILARITY)
+    return materialize(found.select("a", "b"), "near-links")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id``, ``class_id`` (the least doc_id of its near duplicates) and ``class_size`` a row.
 
@@ -257,28 +262,23 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = materialize(
         docs.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "near-texts"
     )
-    # Each text is compared with its likeliest leader first, and with the next one only where the
-    # two are not yet in one class, until no pair is left.
-    sure, roots = None, None
-    while not links.isEmpty():
-        best = F.max(F.struct("shared", F.col("b").alias("to")))["to"]
-        now = links.groupBy("a").agg(best.alias("b"))
-        found = materialize(
-            similar_links(now, texts, df).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "near-links"
-        )
-        sure = found if sure is None else sure.unionByName(found)
-        roots = components(sure)
-        end = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-        links = materialize(
-            links.join(now, ["a", "b"], "left_anti")
-            .join(end("a"), "a", "left").join(end("b"), "b", "left")
-            .where("coalesce(a_root, a) <> coalesce(b_root, b)")
-            .select("a", "b", "shared"),
-            "near-candidates",
-        )
+    # Each text is compared with its likeliest leader first. That joins almost all classes; every
+    # other pair is then compared too, unless its texts are in one class by now.
+    likeliest = F.max(F.struct("shared", F.col("b").alias("to")))["to"]
+    first = links.groupBy("a").agg(likeliest.alias("b"))
+    roots = components(_confirmed(first, texts, df))
+    end = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    rest = materialize(
+        links.join(first, ["a", "b"], "left_anti")
+        .join(end("a"), "a", "left").join(end("b"), "b", "left")
+        .where("coalesce(a_root, a) <> coalesce(b_root, b)")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+        "near-candidates",
+    )
+    if not rest.isEmpty():
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = components(known.unionByName(_confirmed(rest, texts, df)))
     members = docs.select("doc_id", F.col("key").alias("own"))
-    if roots is None:
-        return materialize(members.withColumn("key", F.col("own")), "near-members")
     members = members.join(roots.withColumnRenamed("node", "own"), "own", "left")
     return materialize(members.select("doc_id", "own", F.coalesce("root", "own").alias("key")), "near-members")
 
