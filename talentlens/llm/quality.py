@@ -67,8 +67,8 @@ class Grader:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit_grader(texts: pa.Array, grades: np.ndarray, passes: int = 40, penalty: float = 2e-4) -> Grader:
-    """Fit by AdaGrad on the log likelihood; with no rows all texts get even odds for each step."""
+def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty: float = 2e-4) -> Grader:
+    """Fit by AdaGrad on the log likelihood, some 500 rows a step; with no rows all texts get even odds for each step."""
     top = max(1, int(grades.max())) if len(grades) else 1
     share = [(np.sum(grades > j) + 0.5) / (len(grades) + 1) for j in range(top)]
     cuts = np.log(1 / np.array(share) - 1)
@@ -82,7 +82,7 @@ def fit_grader(texts: pa.Array, grades: np.ndarray, passes: int = 40, penalty: f
     n, draw = len(grades), np.random.default_rng(7)
     first = np.searchsorted(doc, np.arange(n + 1))
     parts = max(1, n // 500)
-    for step in range(passes * parts):
+    for step in range(steps):
         if step % parts == 0:
             blocks = np.array_split(draw.permutation(n), parts)
         rows = blocks[step % parts]
