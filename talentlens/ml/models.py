@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from talentlens import schema as S
 from talentlens.functions import finite
-from talentlens.session import spread
+from talentlens.session import path_exists, spread
 
 LABEL = S.TARGET
 PREDICTION = "raw_prediction"
@@ -57,6 +57,10 @@ def complete_condition(prefix: str = "") -> Column:
     return cond
 
 
+#: Training rows that share a partition.
+ROWS_A_PARTITION = 50_000
+
+
 def complete_rows(emp: DataFrame) -> DataFrame:
     return emp.where(complete_condition())
 
@@ -148,10 +152,9 @@ class ModelSpec:
     is_default: bool = False
 
 
-def catalog_specs(catalog: DataFrame, max_rows: int = 1000) -> list[ModelSpec]:
-    rows = catalog.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"model catalog has more than {max_rows} rows")
+def catalog_specs(catalog: DataFrame) -> list[ModelSpec]:
+    """The models to train, one for each row."""
+    rows = catalog.collect()
     return [
         ModelSpec(r["model_key"], r["label"], r["family"], r["max_depth"], r["num_trees"],
                   r["seed"], bool(r["is_default"]))
@@ -188,16 +191,25 @@ def estimator_for(spec: ModelSpec, max_bins: int = 32, memory_mb: int = 512):
     raise ValueError(f"unknown model family {spec.family!r} for {spec.model_key}")
 
 
+def placed(train: DataFrame) -> DataFrame:
+    """``train`` in partitions and an order that its values alone decide.
+
+    Forests draw their samples partition by partition, so a fit then repeats on any cluster.
+    """
+    parts = max(8, -(-train.count() // ROWS_A_PARTITION))
+    return train.select(*S.COLUMN_NAMES).repartition(parts, *S.COLUMN_NAMES).sortWithinPartitions(*S.COLUMN_NAMES)
+
+
 def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel, dict[str, PipelineModel]]:
     """Fit the preprocessor once, then every catalog model on the same prepared rows.
 
     The prepared training rows are cached for the fits and released afterwards.
     """
+    train = placed(train)
     preprocessor = fit_preprocessor(train)
     largest = max([len(v) + 1 for v in category_labels(preprocessor).values()] + [1])
     bins = max(32, largest)
-    prepared = spread(preprocessor.transform(train).select(
-        "features_tree", "features_linear", LABEL)).cache()
+    prepared = preprocessor.transform(train).select("features_tree", "features_linear", LABEL).cache()
     try:
         models = {}
         for spec in specs:
@@ -223,12 +235,11 @@ def save_models(models: dict[str, PipelineModel], root: str) -> None:
 
 
 def load_model(root: str, key: str) -> PipelineModel:
-    """Load one saved model; a missing artifact raises with its path named."""
+    """Load one saved model; one that is not there raises with its path, and errors stay as they are."""
     path = f"{root.rstrip('/')}/{key}"
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {path}") from exc
+    if not path_exists(SparkSession.getActiveSession(), path):
+        raise FileNotFoundError(f"no saved model at {path}")
+    return PipelineModel.load(path)
 
 
 def load_models(root: str, keys: list[str]) -> dict[str, PipelineModel]:

@@ -33,22 +33,14 @@ RESPONSE_COLUMNS = [
     "insights",
 ]
 
-# Scenario tables are small by nature (named what-if cases); the bound keeps the inlined
-# list of scenarios from growing with the data.
-MAX_SCENARIOS = 10_000
-
-
 def fixed_scorer(df: DataFrame) -> DataFrame:
     """The fixed linear formula as a scorer; already exact to 3 places."""
     return df.withColumn("raw_prediction", fixed_score())
 
 
-def catalog_labels(catalog: DataFrame, max_rows: int = 1000) -> dict[str, str]:
-    """Model key to display label; the catalog is a handful of rows, checked here."""
-    rows = catalog.select("model_key", "label").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"model catalog has more than {max_rows} rows")
-    return {r["model_key"]: r["label"] for r in rows}
+def catalog_labels(catalog: DataFrame) -> dict[str, str]:
+    """Model key to display label; the catalog has a row for each trained model."""
+    return {r["model_key"]: r["label"] for r in catalog.select("model_key", "label").collect()}
 
 
 def default_model_key(catalog: DataFrame) -> str:
@@ -91,11 +83,12 @@ def assess_requests(
     ``scorers`` maps model keys to scorers; ok requests are scored by the scorer of their
     key (each model scores only its own rows, and the results are unioned). When
     ``known_categories`` (``feature``, ``category``) is given, ok requests whose gender or
-    department is not among them are rejected as ``unknown_category`` before scoring.
+    department is not among them are rejected as ``unknown_category`` before scoring. Those
+    whose key has no scorer are rejected as ``unknown_model``; every request gets a row.
     """
-    checked = validated
+    checked = mark_unserved(validated, scorers)
     if known_categories is not None:
-        checked = mark_unknown_categories(validated, known_categories, "status", "error_code")
+        checked = mark_unknown_categories(checked, known_categories, "status", "error_code")
     ok = checked.where(F.col("status") == "ok")
     # Keys served by the same scorer share one branch.
     groups: dict[int, tuple[Scorer, list[str]]] = {}
@@ -110,6 +103,16 @@ def assess_requests(
     return respond(scored, emp, labels, stats, ratings, durable)
 
 
+def mark_unserved(validated: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
+    """Reject ok requests that name a model without a scorer."""
+    served = F.coalesce(F.col("model_key").isin(*scorers), F.lit(False))
+    unserved = (F.col("status") == "ok") & ~served
+    return validated.withColumns({
+        "error_code": F.when(unserved, F.lit("unknown_model")).otherwise(F.col("error_code")),
+        "status": F.when(unserved, F.lit("rejected")).otherwise(F.col("status")),
+    })
+
+
 def respond(
     scored: DataFrame, emp: DataFrame | None, labels: dict[str, str],
     stats: dict | None = None, ratings: DataFrame | None = None, durable: bool = True,
@@ -141,7 +144,7 @@ def mark_unknown_categories(
     """Set ``unknown_category`` where gender or department is absent from ``known``.
 
     ``known`` holds (feature, category) rows of the categories the preprocessor was fitted
-    on, one row per category; it is joined as a broadcast table of checked size.
+    on, one row per category.
     """
     from talentlens.operators.standing import join_small
 
@@ -176,16 +179,16 @@ def assess_employees(
     if known_categories is not None:
         rows = mark_unknown_categories(rows, known_categories, "status", None)
     ok = F.col("status") == "ok"
-    scored = scorer(rows.where(ok)).unionByName(
-        rows.where(~ok).withColumn("raw_prediction", F.lit(None).cast("double")))
-    pred = materialize(
-        scored.withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3))))
+    # Every row is predicted once; what is not ok loses its prediction.
+    pred = materialize(scorer(rows).select(
+        "employee_id", "status", F.when(ok, round_binary("raw_prediction", 3)).alias("predicted_rating"),
+        coaching_insights().alias("insights"),
+    ))
     stood = with_standing(pred, emp, "predicted_rating", stats)
     return stood.select(
         "employee_id", "status", "predicted_rating", "average_rating",
         "difference_from_average", "percentile",
-        performance_tier("predicted_rating").alias("tier"),
-        coaching_insights().alias("insights"),
+        performance_tier("predicted_rating").alias("tier"), "insights",
     )
 
 
@@ -255,27 +258,20 @@ LEFT JOIN model_catalog c ON c.model_key = x.model_key, s
 """
 
 
-def scenario_rows(scenarios: DataFrame, max_rows: int = MAX_SCENARIOS) -> Column:
+def scenario_rows(scenarios: DataFrame) -> Column:
     """All scenarios as an array literal of (scenario_id, overrides) structs.
 
     Exploding it pairs every employee row with every scenario inside the scan's stage, with
-    no join; the scenario count is checked against ``max_rows`` first.
+    no join. Scenarios are written by hand, so the plan has room for all of them.
     """
-    rows = scenarios.select("scenario_id", "overrides").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} scenarios; score them in batches")
-    override_type = scenarios.schema["overrides"].dataType
+    kind = scenarios.schema["overrides"].dataType
     items = []
-    for r in rows:
+    for r in scenarios.select("scenario_id", "overrides").collect():
         o = r["overrides"].asDict() if r["overrides"] is not None else {}
-        fields = [
-            F.lit(o.get(f.name)).cast(f.dataType).alias(f.name) for f in override_type.fields
-        ]
+        fields = [F.lit(o.get(f.name)).cast(f.dataType).alias(f.name) for f in kind.fields]
         items.append(F.struct(F.lit(r["scenario_id"]).cast("bigint").alias("scenario_id"),
                               F.struct(*fields).alias("overrides")))
-    if not items:
-        return F.array().cast(f"array<struct<scenario_id:bigint,overrides:{override_type.simpleString()}>>")
-    return F.array(*items)
+    return F.array(*items).cast(f"array<struct<scenario_id:bigint,overrides:{kind.simpleString()}>>")
 
 
 def apply_scenarios(emp: DataFrame, scenarios: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -318,10 +314,8 @@ def score_scenarios(
     if known_categories is not None:
         eff = mark_unknown_categories(eff, known_categories, "status", None)
     ok = F.col("status") == "ok"
-    scored = scorer(eff.where(ok)).unionByName(
-        eff.where(~ok).withColumn("raw_prediction", F.lit(None).cast("double")))
     pred = F.when(ok, round_binary("raw_prediction", 3))
-    return scored.select(
+    return scorer(eff).select(
         "employee_id", "scenario_id", "status", pred.alias("predicted_rating"),
         performance_tier(pred).alias("tier"),
         coaching_insights().alias("insights"),

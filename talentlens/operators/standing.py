@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from talentlens.functions import finite, is_usable, round_binary
 from talentlens.operators.ranks import cumulative_histogram
 
-# Keys beyond this magnitude (ratings above a billion) are clamped so they fit a long.
-_KEY_LIMIT = 10**12
+# Keys beyond this magnitude are clamped so that they fit a long.
+_KEY_LIMIT = 2**62
 
 
 def grid_key(value_3: Column | str) -> Column:
@@ -84,15 +84,9 @@ def rated_below(emp: DataFrame | None, keys: DataFrame, ratings: DataFrame | Non
     return cum.where(F.col("requested")).select(F.col("value").alias("key"), F.col("cum").alias("below"))
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = 2_000_000) -> DataFrame:
-    """Join with ``small`` broadcast when its row count is within ``max_rows``.
-
-    ``small`` is cached and counted first; above the bound the join is left to a shuffle.
-    """
-    small = small.cache()
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join with a lookup table. Spark broadcasts it if its size allows, and else splits skewed keys."""
+    return big.join(small, on, how)
 
 
 def with_standing(

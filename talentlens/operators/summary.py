@@ -506,7 +506,7 @@ def attendance_risk_list(emp: DataFrame) -> DataFrame:
     """Rows with attendance below 90 and overtime above 45, with their department's at-risk share.
 
     The share is 100 times the department's at-risk rows over all its rows, from a per-
-    department aggregate (one row per department) joined back after a size check.
+    department aggregate (one row per department); rows without a department have no share.
     """
     from talentlens.operators.standing import join_small
 
@@ -517,7 +517,7 @@ def attendance_risk_list(emp: DataFrame) -> DataFrame:
         .groupBy("department")
         .agg((F.lit(100.0) * F.count_if(risk) / F.count(F.lit(1))).alias("department_risk_share"))
     )
-    at_risk = emp.where(risk & F.col("department").isNotNull()).select(
+    at_risk = emp.where(risk).select(
         "employee_id", "department", "attendance_pct", "overtime_hours", "performance_rating")
     return join_small(at_risk, depts, "department", "left")
 
@@ -530,6 +530,6 @@ WITH d AS (
   FROM employees WHERE department IS NOT NULL GROUP BY department
 )
 SELECT e.department, e.employee_id, e.attendance_pct, e.overtime_hours, e.performance_rating, d.department_risk_share
-FROM employees e JOIN d ON e.department = d.department
+FROM employees e LEFT JOIN d ON e.department = d.department
 WHERE isfinite(e.attendance_pct) AND e.attendance_pct < 90 AND e.overtime_hours > 45
 """

@@ -10,8 +10,8 @@ from talentlens.ml import evaluation
 from talentlens.ml import models as M
 from talentlens.operators import quality
 from talentlens.operators.scoring import label_of
-from talentlens.plans.models import dataset_tag, fit_and_save
-from talentlens.session import checkpoint_root, output_path
+from talentlens.plans.models import fit_and_save
+from talentlens.session import checkpoint_root, dataset_tag, output_path
 from talentlens.sources.exports import (
     QUARANTINE_COLUMNS,
     TYPED_COLUMNS,

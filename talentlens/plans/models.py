@@ -1,15 +1,12 @@
 """Model jobs: retraining, evaluation, leaderboard, and scoring with the saved models.
 
 Models are saved under ``<output root>/models/<dataset>/<model_key>``, one folder per input
-folder, so scoring jobs reuse what the retraining job published. A scoring job whose models
-are not there yet runs the retraining job first.
+folder, so scoring jobs reuse what the retraining job published. A scoring job fails, naming the
+path, where a model is missing; it never trains one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +17,18 @@ from talentlens.ml import evaluation
 from talentlens.ml import models as M
 from talentlens.operators import scoring
 from talentlens.plans.requests import QUARANTINE_COLUMNS, write_quarantine
-from talentlens.session import materialize, output_path, spread
+from talentlens.session import dataset_tag, materialize, output_path, spread
 from talentlens.sources.requests import validate_requests
 from talentlens.sources.sinks import write_table
 from talentlens.sources.tables import (
     read_employees,
     read_model_catalog,
+    read_request_lines,
     read_scenarios,
     read_score_requests,
 )
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A folder name for artifacts fitted on ``data_dir``."""
-    base = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").split("/")[-1]) or "data"
-    return f"{base}-{hashlib.sha1(data_dir.encode()).hexdigest()[:10]}"
-
-
 def models_root(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, "models", dataset_tag(data_dir))
 
@@ -57,7 +49,9 @@ def fit_and_save(
     train = labelled.where(F.col("split") == "train").drop("split")
     _, fitted = M.fit_models(train, specs)
     M.save_models(fitted, root)
-    return specs, fitted, {k: counts.get(k, 0) for k in ("train", "test", "dropped")}
+    counts = {k: counts.get(k, 0) for k in ("train", "test", "dropped")}
+    write_table(spark.createDataFrame([counts], "train long, test long, dropped long").coalesce(1), f"{root}/row_counts", "parquet")
+    return specs, fitted, counts
 
 
 def train_performance_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +64,20 @@ def train_performance_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> tuple[list[M.ModelSpec], dict[str, PipelineModel]]:
-    """The catalog's saved models for this input, retrained first if any is missing."""
+    """The catalog's saved models for this input."""
     specs = M.catalog_specs(read_model_catalog(spark, data_dir))
-    root = models_root(spark, data_dir)
-    try:
-        return specs, M.load_models(root, [s.model_key for s in specs])
-    except FileNotFoundError:
-        specs, fitted, _ = fit_and_save(
-            spark, read_employees(spark, data_dir), read_model_catalog(spark, data_dir), root)
-        return specs, fitted
+    return specs, M.load_models(models_root(spark, data_dir), [s.model_key for s in specs])
 
 
 def held_out(emp: DataFrame) -> DataFrame:
     return M.split_train_test(emp).where(F.col("split") == "test").drop("split")
 
 
-def scored_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_held_out(
+    spark: SparkSession, data_dir: str, saved: tuple[list[M.ModelSpec], dict[str, PipelineModel]] | None = None,
+) -> DataFrame:
     """Every held-out row scored by every saved model, with ``model_key``."""
-    specs, models = saved_models(spark, data_dir)
+    specs, models = saved or saved_models(spark, data_dir)
     test = materialize(spread(held_out(read_employees(spark, data_dir))))
     parts = [
         M.model_scorer(models[s.model_key])(test).withColumn("model_key", F.lit(s.model_key))
@@ -101,8 +91,9 @@ def scored_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MAE, RMSE and R² per model, written as a CSV with a header and returned."""
-    labels = {s.model_key: s.label for s in saved_models(spark, data_dir)[0]}
-    metrics = evaluation.model_metrics(scored_held_out(spark, data_dir))
+    saved = saved_models(spark, data_dir)
+    labels = {s.model_key: s.label for s in saved[0]}
+    metrics = evaluation.model_metrics(scored_held_out(spark, data_dir, saved))
     out = metrics.select(
         "model_key", scoring.label_of(labels, F.col("model_key")).alias("label"),
         "test_rows", "mae", "rmse", "r2",
@@ -113,8 +104,8 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    specs, _ = saved_models(spark, data_dir)
-    metrics = evaluation.model_metrics(scored_held_out(spark, data_dir))
+    specs, models = saved_models(spark, data_dir)
+    metrics = evaluation.model_metrics(scored_held_out(spark, data_dir, (specs, models)))
     catalog = spark.createDataFrame(
         [(s.model_key, s.label, s.is_default) for s in specs],
         "model_key string, label string, is_default boolean")
@@ -135,10 +126,7 @@ def batch_score_employees(spark: SparkSession, data_dir: str) -> DataFrame:
         complete.withColumn("status", F.lit("ok")), known, "status", None)))
     parts = []
     for s in specs:
-        ok = rows.where(F.col("status") == "ok")
-        scored = M.model_scorer(models[s.model_key])(ok).unionByName(
-            rows.where(F.col("status") != "ok").withColumn("raw_prediction", F.lit(None).cast("double")))
-        parts.append(scored.withColumn("model_key", F.lit(s.model_key)))
+        parts.append(M.model_scorer(models[s.model_key])(rows).withColumn("model_key", F.lit(s.model_key)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -177,12 +165,32 @@ def assess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     scorers = {k: M.model_scorer(m) for k, m in models.items()}
     known = M.known_categories(spark, next(iter(models.values())))
     validated = validate_requests(read_score_requests(spark, data_dir))
-    checked = materialize(scoring.mark_unknown_categories(validated, known, "status", "error_code"))
+    served = scoring.mark_unserved(validated, scorers)
+    checked = materialize(scoring.mark_unknown_categories(served, known, "status", "error_code"))
     write_quarantine(
-        spark, checked.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS), "assessed_requests")
+        spark, checked.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS), "assessed_requests", data_dir)
     return scoring.assess_requests(checked, read_employees(spark, data_dir), scorers, labels)
 
 
+def score_request_file(spark: SparkSession, data_dir: str, requests: str, responses: str) -> DataFrame:
+    """Score the JSON Lines file ``requests`` and write a response for each line to ``responses``.
+
+    ``data_dir`` has the workforce, the catalog and what the saved models belong to. A line that is
+    no valid request gets a rejected response.
+    """
+    specs, models = saved_models(spark, data_dir)
+    scorers = {k: M.model_scorer(m) for k, m in models.items()}
+    lines = read_request_lines(spark, requests).select(
+        F.col("payload").alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"), "payload")
+    scored = scoring.assess_requests(
+        validate_requests(lines), read_employees(spark, data_dir), scorers, {s.model_key: s.label for s in specs},
+        M.known_categories(spark, next(iter(models.values()))),
+    )
+    out = scored.drop("received_at").withColumnRenamed("request_id", "request")
+    write_table(out, responses, "json")
+    return spark.read.schema(out.schema).json(responses)
+
+
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee row under every scenario, scored by the default saved model."""
     specs, models = saved_models(spark, data_dir)
@@ -213,12 +221,11 @@ def linear_terms(model: PipelineModel) -> list[tuple[str, float]]:
     coefs = lr.coefficients.toArray().tolist()
     scale = M.scaler_state(prep)
     n_num = len(scale)
-    intercept = lr.intercept
-    terms = []
-    for (name, mean, std), beta in zip(scale, coefs[:n_num]):
-        coef = beta / std if std > 0 else 0.0
-        intercept -= coef * mean
-        terms.append((name, coef))
+    intercept = lr.intercept - sum(b * mean / std for (_, mean, std), b in zip(scale, coefs) if std > 0)
+    # A feature with one value is a multiple of the intercept's column. Of all splits between
+    # them, the one of least norm is in proportion to the values of their columns.
+    intercept /= 1 + sum(mean * mean for _, mean, std in scale if std == 0)
+    terms = [(name, b / std if std > 0 else intercept * mean) for (name, mean, std), b in zip(scale, coefs[:n_num])]
     rest = coefs[n_num:]
     for f, labels in M.category_labels(prep).items():
         for c in labels[1:]:
@@ -238,7 +245,7 @@ def _tree_summary(spark: SparkSession, data_dir: str, key: str):
     specs, models = saved_models(spark, data_dir)
     model = models[key]
     emp = read_employees(spark, data_dir)
-    train_rows = M.split_train_test(emp).where(F.col("split") == "train").count()
+    train_rows = spark.read.parquet(f"{models_root(spark, data_dir)}/row_counts").first()["train"]
     test = held_out(emp)
     scored = M.model_scorer(model)(test).withColumn("model_key", F.lit(key))
     r2 = evaluation.model_metrics(scored).first()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import annotate, directory, explore, quality, standing, summary
-from talentlens.session import output_path
+from talentlens.session import dataset_tag, output_path
 from talentlens.sources.sinks import write_table
 from talentlens.sources.tables import read_employees
 
@@ -36,7 +36,7 @@ def manager_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def workforce_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested statistics record, written as one JSON object and returned."""
     snap = summary.workforce_snapshot(read_employees(spark, data_dir))
-    path = output_path(spark, "workforce_snapshot")
+    path = output_path(spark, "workforce_snapshot", dataset_tag(data_dir))
     write_table(snap.coalesce(1), path, "json")
     return spark.read.schema(snap.schema).json(path)
 
@@ -48,9 +48,9 @@ def group_share_of_largest(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-department report, written as CSV with a header and returned."""
     report = summary.performance_report(read_employees(spark, data_dir))
-    path = output_path(spark, "performance_report")
+    path = output_path(spark, "performance_report", dataset_tag(data_dir))
     write_table(report, path, "csv")
-    return spark.read.schema(report.schema).option("header", True).csv(path)
+    return report
 
 
 def department_gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ DIRECTORY_PAGE_INFO_SQL = directory.directory_page_info_sql(*DIRECTORY_SEARCH, *
 def export_directory_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every display record as one JSON line, replacing the folder; return what was written."""
     records = directory.directory_records(read_employees(spark, data_dir))
-    path = output_path(spark, "directory_records")
+    path = output_path(spark, "directory_records", dataset_tag(data_dir))
     write_table(records, path, "json")
     return spark.read.schema(records.schema).json(path)
 
@@ -117,7 +117,7 @@ def export_directory_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered table and publish it as Parquet; return the published rows."""
     cleaned = quality.clean_employees(read_employees(spark, data_dir))
-    path = output_path(spark, "clean_employees")
+    path = output_path(spark, "clean_employees", dataset_tag(data_dir))
     write_table(cleaned, path, "parquet")
     return spark.read.parquet(path)
 

@@ -7,9 +7,15 @@ the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "talentlens.output.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+#: Rows of a small input are spread over the cores; more than this a core needs no spreading.
+SPREAD_BYTES = 32 * 1024 * 1024
 
 
 def build_session(
@@ -53,7 +59,22 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "talentlens")
+    conf = spark.sparkContext.getConf()
+    if not conf.get("spark.master", "local").startswith("local") and not conf.contains(WAREHOUSE_CONF):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or {WAREHOUSE_CONF} to a folder that all executors share")
+    return _join(spark.conf.get(WAREHOUSE_CONF), "talentlens")
+
+
+def dataset_tag(data_dir: str) -> str:
+    """A folder name for what is made from ``data_dir``."""
+    base = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").split("/")[-1]) or "data"
+    return f"{base}-{hashlib.sha1(data_dir.encode()).hexdigest()[:10]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its store; any other answer of the store is raised."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -77,8 +98,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or chosen).rstrip("/")
 
 
-def checkpoint_path(spark: SparkSession, *parts: str) -> str:
-    return _join(checkpoint_root(spark), *parts)
+def progress_path(spark: SparkSession, *parts: str) -> str:
+    """Where a stream keeps its progress: the same folder in every session.
+
+    ``spark.checkpoint.dir`` itself, not the folder that each session makes below it for its own
+    checkpoints; without that setting, a folder under the output root.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return _join(configured or _join(output_root(spark), "_progress"), *parts)
 
 
 def materialize(df, durable: bool = True):
@@ -94,13 +121,11 @@ def materialize(df, durable: bool = True):
 
 
 def spread(df, min_partitions: int | None = None):
-    """Round-robin ``df`` over at least the cluster's default parallelism.
+    """Round-robin a small ``df`` over the cluster's default parallelism.
 
-    A large input already has more partitions than cores and is returned unchanged; a small
-    one (a few row groups) is spread before CPU-heavy per-row work such as model fitting or
-    scoring, which would otherwise run in one or two tasks.
+    A table of a few row groups is spread before CPU-heavy work on each row, which would otherwise
+    run in one or two tasks. Its size is what the optimizer expects, so nothing runs to find out.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df if size > target * SPREAD_BYTES else df.repartition(target)

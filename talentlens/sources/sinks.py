@@ -14,9 +14,14 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        # Keep padded text as it is: the CSV writer trims it unless told otherwise.
+        # Keep padded text, line breaks and quotes as they are, and empty text apart from null.
+        # Readers of such files need their multi-line option.
         writer = (
             writer.option("header", True)
+            .option("quoteAll", True)
+            .option("escape", '"')
+            .option("nullValue", None)
+            .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )

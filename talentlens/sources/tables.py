@@ -87,3 +87,34 @@ def read_stream(
         pattern = name[:-1] + "[" + name[-1] + "]"
         return reader.option("basePath", folder + "/").parquet(f"{folder}/{pattern}")
     return reader.parquet(path)
+
+
+def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The employee table from headed CSV files with the display names, in any order.
+
+    Quoted text may hold commas, quotes and line breaks, so a file is read by one task; deliver a
+    large table as many files. Missing-value tokens, and numbers that are no finite number, are
+    null. A column that the files lack is null.
+    """
+    text = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+    named = {name.strip("﻿ \t"): name for name in text.columns}
+
+    def typed(column: str, kind: T.DataType):
+        if S.DISPLAY_NAMES[column] not in named:
+            return F.lit(None).cast(kind).alias(column)
+        value = F.col(f"`{named[S.DISPLAY_NAMES[column]]}`")
+        if column in S.TEXT_COLUMNS:
+            return F.when(~value.isin("", "NA", "N/A", "null", "NaN", "nan", "None"), value).alias(column)
+        number = value.try_cast("double")
+        return F.when(F.abs(number) < float("inf"), number).try_cast(kind).alias(column)
+
+    return text.select([typed(n, t) for n, t in S.EMPLOYEE_COLUMNS])
+
+
+def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from JSON Lines files: ``payload`` for each line that is not blank."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("payload"))
+    return lines.where(~F.col("payload").rlike(r"^[ \t]*$"))

@@ -18,7 +18,7 @@ from talentlens.functions import finite, round_binary
 from talentlens.sources.exports import QUARANTINE_COLUMNS, TYPED_COLUMNS, type_export_lines
 from talentlens.sources.sinks import write_table
 from talentlens.sources.tables import EXPORT_LINES_SCHEMA, read_stream
-from talentlens.streaming.batches import read_batches, write_batch
+from talentlens.streaming.batches import add_to_totals, read_batches, write_batch
 
 SUMMARY_COLUMNS = ["department", "employee_count", "avg_performance", "avg_salary"]
 
@@ -70,36 +70,37 @@ def loaded_lines(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 # Sums are kept as exact decimals so the panel does not depend on how files fall into batches.
-_EXACT = "decimal(38,10)"
+# The few values too large for that are added up apart.
+_EXACT, _LARGE = "decimal(38,10)", 1e15
+_SUMS = ["rows", "rating_sum", "rating_large", "rating_n", "salary_sum", "salary_large", "salary_n"]
 
 
 def _increments(typed_ok: DataFrame) -> DataFrame:
     """Per-department sums one batch adds to the panel."""
-    r = finite("performance_rating").cast(_EXACT)
-    s = finite("salary").cast(_EXACT)
-    return (
-        typed_ok.where(F.col("department").isNotNull())
-        .groupBy("department")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(r).alias("rating_sum"), F.count(r).alias("rating_n"),
-            F.sum(s).alias("salary_sum"), F.count(s).alias("salary_n"),
-        )
-    )
+    sums = []
+    for name, column in (("rating", "performance_rating"), ("salary", "salary")):
+        v = finite(column)
+        sums += [
+            F.coalesce(F.sum(F.when(F.abs(v) < _LARGE, v).cast(_EXACT)), F.lit(0)).cast(_EXACT).alias(f"{name}_sum"),
+            F.coalesce(F.sum(F.when(F.abs(v) >= _LARGE, v)), F.lit(0.0)).alias(f"{name}_large"),
+            F.count(v).alias(f"{name}_n"),
+        ]
+    return typed_ok.where(F.col("department").isNotNull()).groupBy("department").agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
+def _fold(increments: DataFrame) -> DataFrame:
+    exact = lambda c: F.sum(c).cast(_EXACT) if c in ("rating_sum", "salary_sum") else F.sum(c)
+    return increments.groupBy("department").agg(*[exact(c).alias(c) for c in _SUMS])
 
 
 def summarize_increments(increments: DataFrame) -> DataFrame:
-    """Fold all batches' increments into the published panel."""
-    totals = increments.groupBy("department").agg(
-        F.sum("rows").alias("employee_count"),
-        F.sum("rating_sum").alias("rating_sum"), F.sum("rating_n").alias("rating_n"),
-        F.sum("salary_sum").alias("salary_sum"), F.sum("salary_n").alias("salary_n"),
-    )
-    return totals.select(
+    """Fold increments into the published panel."""
+    mean = lambda x: F.try_divide(F.col(f"{x}_sum").cast("double") + F.col(f"{x}_large"), F.col(f"{x}_n"))
+    return _fold(increments).select(
         "department",
-        F.col("employee_count").cast("long").alias("employee_count"),
-        round_binary(F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_n")), 2).alias("avg_performance"),
-        round_binary(F.try_divide(F.col("salary_sum").cast("double"), F.col("salary_n")), 2).alias("avg_salary"),
+        F.col("rows").cast("long").alias("employee_count"),
+        round_binary(mean("rating"), 2).alias("avg_performance"),
+        round_binary(mean("salary"), 2).alias("avg_salary"),
     )
 
 
@@ -109,18 +110,17 @@ def start_live_department_summary(
 ) -> StreamingQuery:
     """Keep ``out_root/summary`` equal to the department panel over every loaded line.
 
-    Each batch appends its per-department sums under its batch id in the checkpoint folder
-    (the group state) and republishes the panel from all increments; the increments table has
-    one row per department and batch, so republishing stays cheap.
+    Each batch adds its per-department sums to those of all earlier ones (the group state, kept
+    under the batch id in the checkpoint folder) and publishes the panel from them.
     """
     lines = read_stream(spark, source, EXPORT_LINES_SCHEMA, max_files_per_trigger)
-    increments_table = f"{checkpoint}/state/increments"
+    totals = f"{checkpoint}/state/totals"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         typed = type_export_lines(batch)
-        write_batch(_increments(typed.where(F.col("status") == "ok")), increments_table, batch_id)
-        all_increments = spark.read.parquet(increments_table).where(F.col("batch_id") <= batch_id)
-        write_table(summarize_increments(all_increments), f"{out_root}/summary", "parquet")
+        new = _increments(typed.where(F.col("status") == "ok"))
+        upto = add_to_totals(spark, new, totals, batch_id, _fold)
+        write_table(summarize_increments(upto), f"{out_root}/summary", "parquet")
 
     writer = lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -128,8 +128,8 @@ def start_live_department_summary(
 
 
 def published_summary(spark: SparkSession, out_root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_root}/summary").select(*SUMMARY_COLUMNS)
-    except Exception:
-        return spark.createDataFrame(
-            [], "department string, employee_count long, avg_performance double, avg_salary double")
+    summary = read_batches(spark, f"{out_root}/summary")
+    if summary is not None:
+        return summary.select(*SUMMARY_COLUMNS)
+    return spark.createDataFrame(
+        [], "department string, employee_count long, avg_performance double, avg_salary double")

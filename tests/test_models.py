@@ -87,6 +87,7 @@ def test_tree_and_forest_shapes(fitted):
 
 
 def test_held_out_accuracy_floors(spark, medium_dir):
+    PM.train_performance_models(spark, medium_dir)
     rows = {r.model_key: r for r in PM.evaluate_models(spark, medium_dir).collect()}
     assert rows["linear_regression"].r2 >= 0.75
     assert rows["decision_tree"].r2 >= 0.70
