@@ -21,7 +21,9 @@ BUCKETS = 1 << 18
 #: Labelled texts used to fit; those with the least hash of their id.
 FIT_ROWS = 10_000
 #: Least probability of the top grade for a text to be kept.
-KEEP = 0.4
+KEEP = 0.5
+#: Step size of the weights. It is the same for all, so words of many texts learn before rare ones.
+RATE = 3.0
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,8 +69,8 @@ class Grader:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty: float = 2e-4) -> Grader:
-    """Fit by AdaGrad on the log likelihood, some 500 rows a step; with no rows all texts get even odds for each step."""
+def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty: float = 1e-4) -> Grader:
+    """Fit by gradient steps on the log likelihood, some 500 rows a step; with no rows all texts get even odds for each step."""
     top = max(1, int(grades.max())) if len(grades) else 1
     share = [(np.sum(grades > j) + 0.5) / (len(grades) + 1) for j in range(top)]
     cuts = np.log(1 / np.array(share) - 1)
@@ -78,7 +80,7 @@ def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty:
     doc, bucket, value = text_features(texts)
     order = np.argsort(doc, kind="stable")
     doc, bucket, value = doc[order], bucket[order], value[order]
-    seen, cut_seen = np.full(BUCKETS, 1e-6), np.full(top, 1e-6)
+    cut_seen = np.full(top, 1e-6)
     n, draw = len(grades), np.random.default_rng(7)
     first = np.searchsorted(doc, np.arange(n + 1))
     parts = max(1, n // 500)
@@ -96,8 +98,7 @@ def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty:
         slope = 1 - low - high  # of the log likelihood by the score
         used, back = np.unique(b, return_inverse=True)
         g = np.bincount(back, v * slope[own]) / len(rows) - penalty * weights[used]
-        seen[used] += g * g
-        weights[used] += 0.1 * g / np.sqrt(seen[used])
+        weights[used] += RATE * g
         p = np.maximum(low - high, 1e-9)
         g = np.array([
             np.sum(np.where(y == j, high * (1 - high) / p, 0) - np.where(y == j + 1, low * (1 - low) / p, 0))
