@@ -77,9 +77,13 @@ def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty:
     weights = np.zeros(BUCKETS)
     if not len(grades):
         return Grader(weights, cuts)
-    doc, bucket, value = text_features(texts)
-    order = np.argsort(doc, kind="stable")
-    doc, bucket, value = doc[order], bucket[order], value[order]
+    # A few texts at a time, so that only their features stay in memory, in half the usual size.
+    parts = []
+    for lo in range(0, len(texts), 250):
+        doc, bucket, value = text_features(texts[lo : lo + 250])
+        order = np.argsort(doc, kind="stable")
+        parts.append(((doc[order] + lo).astype("i4"), bucket[order].astype("i4"), value[order].astype("f4")))
+    doc, bucket, value = (np.concatenate(x) for x in zip(*parts, strict=True))
     cut_seen = np.full(top, 1e-6)
     n, draw = len(grades), np.random.default_rng(7)
     first = np.searchsorted(doc, np.arange(n + 1))
