@@ -28,7 +28,7 @@ LETTER, OTHER = rf"[^\W\d_{RAISED}]", rf"[^\w{SPACE}]|[\d_{RAISED}]"
 OTHER = f"(?:{OTHER})"
 CHUNK = re.compile(f"{SPACE}*(?:{LETTER}+|{OTHER}+)|{SPACE}+")
 #: Encoded chunks that a task keeps for reuse before it starts again.
-CACHE_CHUNKS = 300_000
+CACHE_CHUNKS = 600_000
 
 
 class PieceCoder:
@@ -77,7 +77,7 @@ class PieceCoder:
         key = (before, piece)
         known = self._fits.get(key)
         if known is None:
-            if len(self._fits) > 500_000:
+            if len(self._fits) > 1_000_000:
                 self._fits.clear()
             own = [piece] if before is None else [before, piece]
             known = self._fits[key] = self.merged("".join(own)) == own
