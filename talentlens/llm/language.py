@@ -1,14 +1,18 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Words are served in a restaurant for each context (the language of the text, for one), and all of
-these share a parent for words of any context. The base of that parent is a speller: a word costs
-what its bytes cost, one after another. The speller is a hierarchy itself. Each context of two bytes has a restaurant, whose
-parent is that of the last byte alone, whose parent is the one without context. Every table opened
-in a restaurant sends one customer to its parent, so contexts share what their parents learn.
+Every word is served in the restaurant of the word before it. All of these restaurants share a
+parent, which serves words after any other. The base of that parent is a speller: a word costs
+what its bytes cost, one after another. The speller is a hierarchy itself: each context of two
+bytes has a restaurant, whose parent is that of the last byte alone, whose parent is the one
+without context. Every table opened in a restaurant sends one customer to its parent, so contexts
+share what their parents learn.
 
 Seats are sampled: each sweep takes the customers of a dish out and seats them again under the
 current state of the restaurant and its parent. Predictive probabilities are averaged over the
 sweeps after the first ones.
+
+A preceding word is hashed to one of 2^16 restaurants, so their totals fit every task. What they
+serve, a row a word with its count in each restaurant, stays in a table that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -21,14 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.llm.tables import materialize
-from talentlens.llm.words import SPACES, Words, text_batches
+from talentlens.llm.words import SPACES, Words, mix, text_batches
 
 #: The speller's bytes, and one more symbol for where a word begins and ends.
 SYMBOLS, EDGE = 257, 256
 STRENGTH = 1.0
 BURN_IN, SWEEPS = 4, 6
-#: Restaurants for words; context values are hashed to one of them, whatever their number.
-CONTEXTS = 64
+#: Restaurants for words, by the hash of the word before.
+CONTEXTS = 1 << 16
+#: Hash of the token that ends a text, and comes before its first word.
+END = np.uint64(0)
+#: Contexts of a word that a row lists before the tables are merged; more are split over rows.
+ROW_CONTEXTS, SLICES = 1024, 64
+#: Words with more than one in so many tokens have their occurrences spread over that many tasks.
+SPREAD = 64
 
 
 def seat(n: np.ndarray, others: np.ndarray, parent: np.ndarray, discount: float, draw) -> np.ndarray:
@@ -112,61 +122,101 @@ def fit_speller(cells: np.ndarray, counts: np.ndarray, seed: int = 5) -> Speller
     return Speller(codes, mean)
 
 
-def count_words(docs: DataFrame, text: Column, train: Column, context: Column) -> DataFrame:
-    """Postings of blocks of texts: a row a word, context and block, with the texts that have it.
+def _pack(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Binary values that hold ``values[edges[i] : edges[i + 1]]``."""
+    offsets = (edges * values.itemsize).astype("i4")
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _unpack(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a packed column, one after another, and how many each row has (null: none)."""
+    column = column.fill_null(b"")
+    ends = np.frombuffer(column.buffers()[1], "i4")[column.offset : column.offset + len(column) + 1]
+    data = memoryview(column.buffers()[2] or b"")[ends[0] : ends[-1]] if len(column) else b""
+    return np.frombuffer(data, kind), np.diff(ends) // np.dtype(kind).itemsize
+
+
+class Tokens:
+    """Tokens of a batch of texts: ``key`` (hashes, sorted), and for each token its place there
+    (``of``), its text (``doc``) and its context."""
+
+    def __init__(self, texts: pa.Array):
+        self.words = w = Words(texts, SPACES)
+        h = np.insert(w.hash, w.first[1:], END)
+        self.doc = np.repeat(np.arange(len(texts)), w.count + 1)
+        self.context = (mix(np.roll(h, 1)) >> np.uint64(48)).astype("i8")  # an end precedes each text
+        self.key, self.of = np.unique(h, return_inverse=True)
+
+    def spelled(self) -> pa.Array:
+        """The word of each key; the end is the empty one."""
+        w, any_ = self.words, np.zeros(len(self.key), "i8")
+        any_[self.of] = np.arange(len(self.of))
+        at = np.minimum(any_ - self.doc[any_], max(0, len(w.start) - 1))  # without the ends before
+        size = np.where(self.key == END, 0, w.length[at] if len(w.start) else 0)
+        ends = np.r_[0, np.cumsum(size)].astype("i8")
+        start = w.start[at] if len(w.start) else at
+        chars = w.data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        out = pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(ends), pa.py_buffer(chars.tobytes()))
+        return out.cast(pa.string())
+
+
+WORDS = "key bigint, slice int, word string, contexts binary, counts binary"
+
+
+def _listed(key, part, word, pair, n) -> pa.RecordBatch:
+    """Rows of WORDS from sorted ``pair`` (row number and context) and their counts ``n``."""
+    edges = np.searchsorted(pair >> 16, np.arange(len(key) + 1))
+    columns = [key, part, word, _pack((pair & 65535).astype("u2"), edges), _pack(n.astype("i8"), edges)]
+    return pa.record_batch(columns, ["key", "slice", "word", "contexts", "counts"])
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    """One row for each key and slice, with summed counts. Rows come sorted, a batch at a time."""
+
+    def merge(batches):
+        held = None
+        for b in text_batches(batches, "contexts", 8_000_000):
+            if held is not None:
+                b = pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0]
+            key, part = b.column("key").to_numpy(), b.column("slice").to_numpy()
+            new = np.r_[True, (key[1:] != key[:-1]) | (part[1:] != part[:-1])]
+            (context, many), (n, _) = _unpack(b.column("contexts"), "u2"), _unpack(b.column("counts"), "i8")
+            pair, back = np.unique(np.repeat(np.cumsum(new) - 1, many) << 16 | context, return_inverse=True)
+            first = pa.array(np.flatnonzero(new))
+            b = _listed(*[b.column(c).take(first) for c in ("key", "slice", "word")], pair, np.bincount(back, n, len(pair)))
+            held = b.slice(b.num_rows - 1)
+            yield b.slice(0, b.num_rows - 1)
+        if held is not None:
+            yield held
 
-    ``key`` (hash), ``context``, ``word``, ``train`` (its tokens in training texts), ``base`` (row number of the
-    block's first text), ``at`` and ``n`` (texts, from ``base``, and their counts of the word). One
-    more row a block, without a key, lists the texts themselves: ``ids``, ``held``, ``contexts``, and all tokens.
+    return rows.repartition("key", "slice").sortWithinPartitions("key", "slice").mapInArrow(merge, WORDS)
+
+
+def count_words(rows: DataFrame) -> DataFrame:
+    """Every word of ``rows`` (text, train) with its tokens in training texts by context.
+
+    Where a word has many contexts they are merged in slices first, so that no task gets all there
+    is of a common word. A merged word has 2^16 counts at most.
     """
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(text, F.lit("")).alias("text"), train.alias("train"),
-        F.pmod(F.xxhash64(context), CONTEXTS).cast("int").alias("context"),
-    )
 
-    def post(batches):
+    def count(batches):
         for b in text_batches(batches, "text", 24_000_000):
-            w = Words(b.column("text"), SPACES)
-            row, learn = b.column("row").to_numpy(), b.column("train").to_numpy(zero_copy_only=False)
-            context = b.column("context").to_numpy()
-            key, word = np.unique(w.hash, return_inverse=True)
-            served, first, word = np.unique(
-                word.astype("i8") * CONTEXTS + context[w.doc], return_index=True, return_inverse=True
-            )
-            key, where = key[served // CONTEXTS], (served % CONTEXTS).astype("i4")
-            pair, n = np.unique(word.astype("i8") * b.num_rows + w.doc, return_counts=True)
-            of, doc = pair // b.num_rows, pair % b.num_rows
-            edges = np.searchsorted(of, np.arange(len(key) + 1)).astype("i4")
-            train = np.bincount(of, n * learn[doc], minlength=len(key)).astype("i8")
-            size = w.length[first]
-            ends = np.r_[0, np.cumsum(size)].astype("i8")
-            chars = w.data[np.repeat(w.start[first] - ends[:-1], size) + np.arange(ends[-1])]
-            words = pa.LargeStringArray.from_buffers(len(key), pa.py_buffer(ends), pa.py_buffer(chars.tobytes()))
-            lists = lambda x: pa.ListArray.from_arrays(pa.array(edges), pa.array(x.astype("i4")))
-            base = pa.array(np.full(len(key), row[0]))
-            none = lambda kind: pa.nulls(len(key), pa.list_(kind))
-            yield pa.record_batch(
-                [pa.array(key.view("i8")), pa.array(where), words.cast(pa.string()), pa.array(train), base, lists(doc), lists(n)]
-                + [none(pa.int64()), none(pa.bool_()), none(pa.int32())],
-                names,
-            )
-            yield pa.record_batch(
-                [
-                    pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.string()), pa.array([int(learn.sum())]), pa.array(row[:1]),
-                    pa.array([(row - row[0]).astype("i4")], pa.list_(pa.int32())), pa.array([(w.count + 1).astype("i4")], pa.list_(pa.int32())),
-                    pa.array([b.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([~learn], pa.list_(pa.bool_())),
-                    pa.array([context], pa.list_(pa.int32())),
-                ],
-                names,
-            )
-
-    names = ["key", "context", "word", "train", "base", "at", "n", "ids", "held", "contexts"]
-    return rows.mapInArrow(
-        post,
-        "key bigint, context int, word string, train bigint, base bigint, at array<int>, n array<int>, "
-        "ids array<bigint>, held array<boolean>, contexts array<int>",
-    )
+            t = Tokens(b.column("text"))
+            learn = b.column("train").to_numpy(zero_copy_only=False)[t.doc]
+            pair, n = np.unique(t.of[learn] << 16 | t.context[learn], return_counts=True)
+            of = pair >> 16
+            wide = np.bincount(of, minlength=len(t.key)) > ROW_CONTEXTS
+            part = np.where(wide[of], 1 + (pair & 65535) * SLICES // CONTEXTS, 0)
+            # Words without training tokens have a row too: they have to be spelled.
+            row, back = np.unique(np.r_[of * (SLICES + 1) + part, np.flatnonzero(~wide) * (SLICES + 1)], return_inverse=True)
+            own = pa.array(row // (SLICES + 1))
+            key, word = pa.array(t.key.view("i8")).take(own), t.spelled().take(own)
+            yield _listed(key, pa.array((row % (SLICES + 1)).astype("i4")), word, back[: len(pair)] << 16 | pair & 65535, n)
+
+    merged = materialize(_merge(rows.select("text", "train").mapInArrow(count, WORDS)), "language-counts")
+    wide = merged.where("slice > 0").select("key").distinct()
+    whole = _merge(merged.join(wide, "key", "left_semi").select("key", F.lit(0).alias("slice"), "word", "contexts", "counts"))
+    return merged.join(wide, "key", "left_anti").unionByName(materialize(whole, "language-counts"))
 
 
 def learn_speller(vocabulary: DataFrame) -> Speller:
@@ -189,137 +239,195 @@ def learn_speller(vocabulary: DataFrame) -> Speller:
 
 
 @dataclass
-class Floor:
-    """Customers and tables of the word restaurants: by context, and of their parent at the end."""
+class House:
+    """Customers and tables of each word restaurant, and last of their parent; both discounts."""
 
     customers: np.ndarray
     tables: np.ndarray
     discount: float
+    parent_discount: float
+
+
+def _seated(b: pa.RecordBatch, speller: Speller, house: House):
+    """Contexts, counts, their number a word, mean tables, and each word's log10 mean probability
+    and mean tables in the parent restaurant."""
+    w = b.column("word").cast(pa.large_binary())
+    ends = np.frombuffer(w.buffers()[1], "i8")[w.offset : w.offset + len(w) + 1]
+    letters = speller.log10(np.frombuffer(w.buffers()[2] or b"", "u1"), ends[:-1], np.diff(ends))
+    spelled = 10**letters
+    (context, many), (c, _) = _unpack(b.column("contexts"), "u2"), _unpack(b.column("counts"), "i8")
+    own, draw = np.repeat(np.arange(len(many)), many), np.random.default_rng(len(c))
+    some = np.flatnonzero(c > 1)  # a single customer always has a table
+    single = np.bincount(own[c == 1], minlength=len(many)).astype("f8")
+    there, full, t = house.tables[context[some]], np.full(len(many), house.tables[-1]), np.ones(len(some))
+    tables, probability, above = np.zeros(len(some)), np.zeros(len(many)), np.zeros(len(many))
+    d = house.parent_discount
+    for sweep in range(BURN_IN + SWEEPS):
+        n = single + np.bincount(own[some], t, minlength=len(many))
+        up = seat(n, full, spelled, d, draw)
+        parent = (np.maximum(n - d * up, 0) + (STRENGTH + d * full) * spelled) / (STRENGTH + house.customers[-1])
+        t = seat(c[some], there, parent[own[some]], house.discount, draw)
+        if sweep >= BURN_IN:
+            tables, probability, above = tables + t / SWEEPS, probability + parent / SWEEPS, above + up / SWEEPS
+    every = np.ones(len(c))
+    every[some] = tables
+    # A long word that no training text has may be too rare for a double, but not for its logarithm.
+    new = letters + np.log10((STRENGTH + d * house.tables[-1]) / (STRENGTH + house.customers[-1]))
+    rarity = np.where(many > 0, np.log10(np.maximum(probability, 1e-300)), new)
+    return context, c, many, every, rarity, above
 
 
-def word_scores(words: DataFrame, speller: Speller, floor: Floor, count_tables: bool = False) -> DataFrame:
-    """``key``, ``context``, ``c`` and ``p`` (log10 probability there) from words (key, word, c,
-    served: counts by context). With ``count_tables`` instead the tables by context, the parent's as
-    the last one.
-    """
-    shared = words.sparkSession.sparkContext.broadcast((speller, floor))
+def count_tables(words: DataFrame, speller: Speller, house: House | None = None) -> House:
+    """The restaurants' totals: with one table a dish at first, then as ``house`` seats them."""
+    shared = words.sparkSession.sparkContext.broadcast((speller, house))
 
-    def score(batches):
-        speller, f = shared.value
-        d = f.discount
+    def count(batches):
+        total = np.zeros((4, CONTEXTS + 1))
         for b in batches:
-            w = b.column("word").cast(pa.large_binary())
-            ends = np.frombuffer(w.buffers()[1], "i8")[w.offset : w.offset + len(w) + 1]
-            data = np.frombuffer(w.buffers()[2] or b"", "u1")
-            spelled = 10 ** speller.log10(data, ends[:-1], np.diff(ends))
-            served = b.column("served")
-            many = np.diff(served.offsets.to_numpy())
-            context, c = (x.to_numpy().astype("i8") for x in served.flatten().flatten())
-            own, draw = np.repeat(np.arange(len(many)), many), np.random.default_rng(len(c))
-            full = np.full(len(many), f.tables[-1])
-            t, p = np.minimum(c, 1).astype("f8"), np.zeros(len(c))
-            for _ in range(SWEEPS):
-                n = np.bincount(own, t, minlength=len(many))
-                above = seat(n, full, spelled, d, draw)
-                parent = (n - d * above + (STRENGTH + d * full) * spelled) / (STRENGTH + f.customers[-1])
-                t = seat(c, f.tables[context], parent[own], d, draw)
-                new = (STRENGTH + d * f.tables[context]) * parent[own]
-                p += (np.maximum(c - d * t, 0) + new) / (STRENGTH + f.customers[context]) / SWEEPS
-            if count_tables:
-                total = np.bincount(np.r_[context, np.full(len(many), CONTEXTS)], np.r_[t, above], minlength=CONTEXTS + 1)
-                yield pa.record_batch([pa.array(range(CONTEXTS + 1), pa.int32()), pa.array(total)], ["context", "t"])
+            if shared.value[1] is None:
+                (context, many), (c, _) = _unpack(b.column("contexts"), "u2"), _unpack(b.column("counts"), "i8")
+                t, above, n = np.ones(len(c)), many > 0, many
             else:
-                every = pa.array(own)
+                context, c, many, t, _, above = _seated(b, *shared.value)
+                n = np.bincount(np.repeat(np.arange(len(many)), many), t, minlength=len(many))
+            for k, x in enumerate((c, t, c == 1, c == 2)):
+                total[k, :-1] += np.bincount(context, x, minlength=CONTEXTS)
+            total[:, -1] += n.sum(), above.sum(), (many == 1).sum(), (many == 2).sum()
+        used = np.flatnonzero(total.any(0))
+        yield pa.record_batch([pa.array(used), *map(pa.array, total[:, used])], ["context", "c", "t", "once", "twice"])
+
+    counted = words.mapInArrow(count, "context bigint, c double, t double, once double, twice double")
+    got = counted.groupBy("context").agg(*[F.sum(x).alias(x) for x in ("c", "t", "once", "twice")]).toPandas()
+    total = np.zeros((4, CONTEXTS + 1))  # at most that many rows
+    total[:, got["context"].to_numpy("i8")] = got[["c", "t", "once", "twice"]].to_numpy("f8").T
+    discount = lambda once, twice: float(min(0.95, max(0.05, once / max(1, once + 2 * twice))))
+    return House(total[0], total[1], discount(total[2, :-1].sum(), total[3, :-1].sum()), discount(total[2, -1], total[3, -1]))
+
+
+def serve(words: DataFrame, speller: Speller, house: House) -> DataFrame:
+    """For each word its tokens ``c``, the log10 of its probability in the parent
+    restaurant, ``p``, and by context the customers that are left after the discount."""
+    shared = words.sparkSession.sparkContext.broadcast((speller, house))
+
+    def run(batches):
+        for b in batches:
+            context, c, many, t, p, _ = _seated(b, *shared.value)
+            edges = np.r_[0, np.cumsum(many)]
+            left = np.maximum(c - shared.value[1].discount * t, 0).astype("f4")
+            total = np.bincount(np.repeat(np.arange(len(many)), many), c, minlength=len(many)).astype("i8")
+            yield pa.record_batch(
+                [b.column("key"), pa.array(total), pa.array(p), b.column("contexts"), _pack(left, edges)],
+                ["key", "c", "p", "contexts", "values"],
+            )
+
+    return words.mapInArrow(run, "key bigint, c bigint, p double, contexts binary, values binary")
+
+
+def list_tokens(rows: DataFrame) -> DataFrame:
+    """Where words are: a row a word and block of texts, with text (from ``base``) and context of
+    each of its tokens. The row of the end lists the texts themselves: ``ids`` and ``held``."""
+
+    def run(batches):
+        for whole in text_batches(batches, "text", 24_000_000):
+            for b in (whole.slice(i, 1 << 16) for i in range(0, whole.num_rows, 1 << 16)):
+                t = Tokens(b.column("text"))
+                order = np.sort(t.of << 32 | np.arange(len(t.of))) & 0xFFFFFFFF
+                edges = np.r_[0, np.cumsum(np.bincount(t.of, minlength=len(t.key)))]
+                n, ends = len(t.key), t.key == END
+                one = lambda x, kind: pa.array([x if e else None for e in ends[:1]] + [None] * (n - 1), pa.list_(kind))
                 yield pa.record_batch(
-                    [b.column("key").take(every), pa.array(context.astype("i4")), b.column("c").take(every), pa.array(np.log10(p))],
-                    ["key", "context", "c", "p"],
+                    [
+                        pa.array(t.key.view("i8")), pa.array(np.full(n, b.column("row")[0].as_py())),
+                        _pack(t.context[order].astype("u2"), edges), _pack(t.doc[order].astype("u2"), edges),
+                        one(b.column("doc_id").to_pylist(), pa.int64()),
+                        one([not x for x in b.column("train").to_pylist()], pa.bool_()),
+                    ],
+                    ["key", "base", "contexts", "values", "ids", "held"],
                 )
 
-    schema = "context int, t double" if count_tables else "key bigint, context int, c bigint, p double"
-    return words.select("key", "word", "c", "served").mapInArrow(score, schema)
+    return rows.mapInArrow(
+        run, "key bigint, base bigint, contexts binary, values binary, ids array<bigint>, held array<boolean>"
+    )
+
 
+def add_up(served: DataFrame, listed: DataFrame, house: House) -> DataFrame:
+    """Sums of each text over its tokens. A word's occurrences follow the word in a sorted stream."""
+    shared = served.sparkSession.sparkContext.broadcast(house)
+    least = float(house.customers[:-1].sum()) / SPREAD
+    common = [r.key for r in served.where(F.col("c") > least).select("key").collect()]  # fewer than SPREAD
+    is_common = F.col("key").isin(common) if common else F.lit(False)
+    copies = F.when(is_common, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    stream = served.withColumn("part", F.explode(copies)).unionByName(
+        listed.withColumn("part", F.when(is_common, F.pmod(F.xxhash64("base"), F.lit(SPREAD)).cast("int")).otherwise(0)),
+        allowMissingColumns=True,
+    )
+    stream = stream.repartition("key", "part").sortWithinPartitions("key", "part", F.asc_nulls_first("base"))
+
+    def run(batches):
+        held = None
+        for b in text_batches(batches, "contexts", 8_000_000):
+            if held is not None:
+                b = pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0]
+            word = b.column("base").is_null().to_numpy(zero_copy_only=False)
+            of = np.maximum.accumulate(np.where(word, np.arange(len(word)), 0))
+            held = b.slice(int(of[-1]), 1)
+            split = lambda rows, kind: (
+                *_unpack(b.column("contexts").filter(pa.array(rows)), "u2"), _unpack(b.column("values").filter(pa.array(rows)), kind)[0]
+            )
+            (there, many, left), (context, size, doc) = split(word, "f4"), split(~word, "u2")
+            known = np.r_[np.repeat(np.flatnonzero(word), many) << 16 | there, 1 << 62]
+            own = np.repeat(of[~word], size)
+            wanted = own << 16 | context
+            at = np.searchsorted(known, wanted)
+            h = shared.value
+            stay = np.where(known[at] == wanted, np.r_[left.astype("f8"), 0][at], 0)
+            p = np.log10(STRENGTH + h.discount * h.tables[context]) + b.column("p").fill_null(0).to_numpy()[own]
+            p = np.where(stay > 0, np.log10(stay + 10**p), p) - np.log10(STRENGTH + h.customers[context])
+            c = b.column("c").fill_null(0).to_numpy()[own]
+            row, back = np.unique(np.repeat(b.column("base").filter(pa.array(~word)).to_numpy(), size) + doc, return_inverse=True)
+            total = lambda x: pa.array(np.bincount(back, x, minlength=len(row)).astype("f8"))
+            none = [pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.bool_())]
+            yield pa.record_batch([pa.array(row), *none, total(None), total(c > 0), total(np.log10(c + 0.5)), total(p)], names)
+            for e in np.flatnonzero(b.column("ids").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                ids, out = b.column("ids")[e].values, b.column("held")[e].values
+                row = pa.array(b.column("base")[e].as_py() + np.arange(len(ids)))
+                yield pa.record_batch([row, ids, out, *[pa.array(np.zeros(len(ids)))] * 4], names)
+
+    names = ["row", "doc_id", "held_out", "n", "known", "base_sum", "sum"]
+    sums = stream.mapInArrow(
+        run, "row bigint, doc_id bigint, held_out boolean, n double, known double, base_sum double, sum double"
+    )
+    return sums.groupBy("row").agg(*[F.max(c).alias(c) for c in names[1:3]], *[F.sum(c).alias(c) for c in names[3:]])
 
-def score_texts(
-    docs: DataFrame, text: str = "text", context: str = "lang", held_out: Column | None = None
-) -> DataFrame:
+
+def score_texts(docs: DataFrame, text: str = "text", held_out: Column | None = None) -> DataFrame:
     """Log10 probability of each text under a model of the rows that are not ``held_out``.
 
     By default a fifth is held out, by the CRC of doc_id. Tokens are the words between white space,
     A to Z in lower case, and one end. Returns doc_id, held_out, n_tokens, n_known (tokens that
     training texts have), train_tokens, base_score (unigram counts plus a half), score and
-    perplexity. ``score`` includes what it costs to say which context the text has. Repeated rows count and are scored each; a null text is just its end; with no
+    perplexity. Repeated rows count and are scored each; a null text is just its end; with no
     training texts all words are spelled by even odds.
     """
     if held_out is None:
         held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
-    train = ~F.coalesce(held_out, F.lit(False))
-    posted = materialize(count_words(docs, F.col(text), train, F.col(context)), "language-postings")
-    listed, each = posted.where("key is null"), posted.where("key is not null")
-    texts = listed.select("base", F.explode(F.arrays_zip("at", "n", "ids", "held", "contexts")).alias("t")).select(
-        (F.col("base") + F.col("t.at")).alias("row"), F.col("t.ids").alias("doc_id"), F.col("t.held").alias("held_out"),
-        F.col("t.n").cast("long").alias("n_tokens"), F.col("t.contexts").alias("context"),
-    )
-    served = each.groupBy("key", "context").agg(F.sum("train").alias("c"), F.first("word").alias("word"))
-    words = materialize(
-        served.groupBy("key").agg(
-            F.sum("c").alias("c"), F.first("word").alias("word"), F.collect_list(F.struct("context", "c")).alias("served")
-        ),
-        "language-words",
-    )
-    seen = lambda c: F.count(F.when(F.col("c") == c, 1))
-    v = words.agg(F.count(F.when(F.col("c") > 0, 1)).alias("v"), seen(1).alias("once"), seen(2).alias("twice")).first()
-    per_context = (
-        words.select(F.explode("served").alias("s")).groupBy("s.context")
-        .agg(F.sum("s.c").alias("c"), F.count(F.when(F.col("s.c") > 0, 1)).alias("t"))
-    )
-    customers, tables, ends = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS)
-    for r in per_context.collect():  # a row a context
-        customers[r.context], tables[r.context] = r.c, r.t
-    for r in texts.where("not held_out").groupBy("context").count().collect():
-        ends[r.context] = r["count"]
-    texts_learnt = int(ends.sum())
-    tokens, types = int(customers.sum()) + texts_learnt, v.v + (texts_learnt > 0)
-    discount = min(0.95, max(0.05, v.once / max(1, v.once + 2 * v.twice)))
-    customers[-1], tables[-1] = tables.sum(), v.v
-    speller = learn_speller(words.where("c > 0"))
-    seated = word_scores(words, speller, Floor(customers, tables, discount), count_tables=True)
-    for r in seated.groupBy("context").agg(F.sum("t").alias("t")).collect():
-        tables[r.context] = r.t
-    customers[-1] = tables[:-1].sum()
-    customers[:-1] += ends  # the end of a text is a token of its context
-    scored = word_scores(words, speller, Floor(customers, tables, discount))
-
-    def add(batches):
-        for b in batches:
-            at = b.column("at")
-            many = np.diff(at.offsets.to_numpy())
-            row = np.repeat(b.column("base").to_numpy(), many) + at.flatten().to_numpy()
-            n = b.column("n").flatten().to_numpy()
-            c = np.repeat(b.column("c").to_numpy(), many)
-            rows, own = np.unique(row, return_inverse=True)
-            total = lambda x: pa.array(np.bincount(own, x, minlength=len(rows)))
-            yield pa.record_batch(
-                [pa.array(rows), total(n * (c > 0)), total(n * np.log10(c + 0.5)), total(n * np.repeat(b.column("p").to_numpy(), many))],
-                ["row", "known", "base_sum", "sum"],
-            )
-
-    parts = (
-        each.select("key", "context", "base", "at", "n").join(scored, ["key", "context"])
-        .select("base", "at", "n", "c", "p")
-        .mapInArrow(add, "row bigint, known double, base_sum double, sum double")
-        .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base_sum", "sum")])
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("train"),
     )
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
-    # Once a text comes its context and its end, both from the counts of texts.
-    fixed = np.log10((ends + 0.5) / (texts_learnt + CONTEXTS / 2)) + np.log10((ends + 0.5) / (customers[:-1] + 1))
-    score = zero("sum") + F.element_at(F.array(*[F.lit(float(x)) for x in fixed]), F.col("context") + 1)
-    return texts.join(parts, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (zero("known") + F.lit(int(texts_learnt > 0))).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (zero("base_sum") + float(np.log10(texts_learnt + 0.5)) - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (types + 1)))).alias("base_score"),
-        score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+    words = count_words(rows)
+    speller = learn_speller(words.where("length(contexts) > 0"))
+    house = count_tables(words, speller)
+    tokens, types = float(house.customers[:-1].sum()), float(house.tables[-1])
+    house = count_tables(words, speller, house)
+    served = materialize(serve(words, speller, house), "language-words")
+    scored = add_up(served, list_tokens(rows), house)
+    return scored.select(
+        "doc_id", "held_out", F.col("n").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+        F.lit(int(tokens)).cast("long").alias("train_tokens"),
+        (F.col("base_sum") - F.col("n") * float(np.log10(tokens + 0.5 * (types + 1)))).alias("base_score"),
+        F.col("sum").alias("score"),
+        F.pow(F.lit(10.0), -F.col("sum") / F.col("n")).alias("perplexity"),
     )
 
 

@@ -199,6 +199,29 @@ def test_language_scores(spark, empty):
     assert language.score_texts(empty).count() == 0
 
 
+def test_language_model_learns_word_order(spark):
+    """Held-out sentences score above the unigram base, and above the same words in another order."""
+    common, draw = " ".join(WORDS), random.Random(3)
+    texts = [common[i * 7 % 40 :] for i in range(60)]
+    mixed = [" ".join(draw.sample(t.split(), len(t.split()))) for t in texts]
+    docs = _docs(spark, [*texts, *mixed, "q" * 5000])
+    rows = {r.doc_id: r for r in language.score_texts(docs, held_out=docs.doc_id >= 50).collect()}
+    assert all(rows[i].held_out and rows[i].score > rows[i].base_score for i in range(50, 60))
+    assert all(rows[i].score > rows[i + 60].score for i in range(50, 60))
+    assert all(math.isfinite(r.score) for r in rows.values())
+
+
+def test_language_counts_of_common_words(spark, monkeypatch):
+    """Splitting the contexts of common words, and their occurrences, changes no count."""
+    texts = ["the " + " the ".join(_text(i, 60).split()) for i in range(40)]
+    whole = {r.doc_id: r for r in language.score_texts(_docs(spark, texts)).collect()}
+    monkeypatch.setattr(language, "ROW_CONTEXTS", 3)
+    split = {r.doc_id: r for r in language.score_texts(_docs(spark, texts)).collect()}
+    for i, r in whole.items():
+        assert r[:5] == split[i][:5] and math.isclose(r.base_score, split[i].base_score)
+        assert math.isclose(r.score, split[i].score, rel_tol=0.02)
+
+
 def test_tool_calls(spark):
     kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
     use = lambda i: json.dumps({"q": {"$result": i}})
