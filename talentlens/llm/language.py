@@ -35,8 +35,8 @@ BURN_IN, SWEEPS = 4, 6
 CONTEXTS = 1 << 16
 #: Hash of the token that ends a text, and comes before its first word.
 END = np.uint64(0)
-#: Contexts of a word that a row lists before the tables are merged; more are split over rows.
-ROW_CONTEXTS, SLICES = 1024, 64
+#: Words with more than one in so many tokens have their contexts counted in slices first.
+COMMON, SLICES = 4096, 64
 #: Words with more than one in so many tokens have their occurrences spread over that many tasks.
 SPREAD = 64
 
@@ -192,12 +192,31 @@ def _merge(rows: DataFrame) -> DataFrame:
     return rows.repartition("key", "slice").sortWithinPartitions("key", "slice").mapInArrow(merge, WORDS)
 
 
+def common_words(rows: DataFrame) -> np.ndarray:
+    """Hashes of fewer than COMMON words, which are frequent in a hundredth of all texts.
+
+    They only say where to split work: results are the same with any list.
+    """
+
+    def count(batches):
+        for b in text_batches(batches, "text"):
+            t = Tokens(b.column("text"))
+            yield pa.record_batch([pa.array(t.key.view("i8")), pa.array(np.bincount(t.of))], ["key", "n"])
+
+    some = rows.where(F.pmod(F.xxhash64("row"), F.lit(100)) == 0).select("text")
+    counted = some.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "language-common")
+    least = (counted.agg(F.sum("n")).first()[0] or 0) / COMMON
+    return np.array([r.key for r in counted.where(F.col("n") > least).select("key").collect()], "i8")
+
+
 def count_words(rows: DataFrame) -> DataFrame:
-    """Every word of ``rows`` (text, train) with its tokens in training texts by context.
+    """Every word of ``rows`` (row, text, train) with its tokens in training texts by context.
 
-    Where a word has many contexts they are merged in slices first, so that no task gets all there
-    is of a common word. A merged word has 2^16 counts at most.
+    Counts of common words are merged in slices of their contexts first, so that no task gets all
+    there is of such a word. A merged word has 2^16 counts at most.
     """
+    common = common_words(rows)
 
     def count(batches):
         for b in text_batches(batches, "text", 24_000_000):
@@ -205,18 +224,18 @@ def count_words(rows: DataFrame) -> DataFrame:
             learn = b.column("train").to_numpy(zero_copy_only=False)[t.doc]
             pair, n = np.unique(t.of[learn] << 16 | t.context[learn], return_counts=True)
             of = pair >> 16
-            wide = np.bincount(of, minlength=len(t.key)) > ROW_CONTEXTS
+            wide = np.isin(t.key.view("i8"), common)
             part = np.where(wide[of], 1 + (pair & 65535) * SLICES // CONTEXTS, 0)
             # Words without training tokens have a row too: they have to be spelled.
-            row, back = np.unique(np.r_[of * (SLICES + 1) + part, np.flatnonzero(~wide) * (SLICES + 1)], return_inverse=True)
+            every = np.arange(len(t.key)) * (SLICES + 1) + wide
+            row, back = np.unique(np.r_[of * (SLICES + 1) + part, every], return_inverse=True)
             own = pa.array(row // (SLICES + 1))
             key, word = pa.array(t.key.view("i8")).take(own), t.spelled().take(own)
             yield _listed(key, pa.array((row % (SLICES + 1)).astype("i4")), word, back[: len(pair)] << 16 | pair & 65535, n)
 
     merged = materialize(_merge(rows.select("text", "train").mapInArrow(count, WORDS)), "language-counts")
-    wide = merged.where("slice > 0").select("key").distinct()
-    whole = _merge(merged.join(wide, "key", "left_semi").select("key", F.lit(0).alias("slice"), "word", "contexts", "counts"))
-    return merged.join(wide, "key", "left_anti").unionByName(materialize(whole, "language-counts"))
+    sliced = merged.where("slice > 0").withColumn("slice", F.lit(0))
+    return merged.where("slice = 0").unionByName(materialize(_merge(sliced), "language-counts"))
 
 
 def learn_speller(vocabulary: DataFrame) -> Speller:
@@ -325,7 +344,7 @@ def serve(words: DataFrame, speller: Speller, house: House) -> DataFrame:
 
 def list_tokens(rows: DataFrame) -> DataFrame:
     """Where words are: a row a word and block of texts, with text (from ``base``) and context of
-    each of its tokens. The row of the end lists the texts themselves: ``ids`` and ``held``."""
+    each of its tokens. The row of the end lists the texts themselves: ``ids`` and ``marks``."""
 
     def run(batches):
         for whole in text_batches(batches, "text", 24_000_000):
@@ -334,19 +353,21 @@ def list_tokens(rows: DataFrame) -> DataFrame:
                 order = np.sort(t.of << 32 | np.arange(len(t.of))) & 0xFFFFFFFF
                 edges = np.r_[0, np.cumsum(np.bincount(t.of, minlength=len(t.key)))]
                 n, ends = len(t.key), t.key == END
-                one = lambda x, kind: pa.array([x if e else None for e in ends[:1]] + [None] * (n - 1), pa.list_(kind))
+                # Bits: the text is held out; it has no id.
+                marks = ~b.column("train").to_numpy(zero_copy_only=False) + 2 * b.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+                ids = b.column("doc_id").fill_null(0).to_numpy()
+                one = lambda x: pa.array([x.tobytes() if e else None for e in ends[:1]] + [None] * (n - 1), pa.binary())
                 yield pa.record_batch(
                     [
                         pa.array(t.key.view("i8")), pa.array(np.full(n, b.column("row")[0].as_py())),
                         _pack(t.context[order].astype("u2"), edges), _pack(t.doc[order].astype("u2"), edges),
-                        one(b.column("doc_id").to_pylist(), pa.int64()),
-                        one([not x for x in b.column("train").to_pylist()], pa.bool_()),
+                        one(ids), one(marks.astype("u1")),
                     ],
-                    ["key", "base", "contexts", "values", "ids", "held"],
+                    ["key", "base", "contexts", "values", "ids", "marks"],
                 )
 
     return rows.mapInArrow(
-        run, "key bigint, base bigint, contexts binary, values binary, ids array<bigint>, held array<boolean>"
+        run, "key bigint, base bigint, contexts binary, values binary, ids binary, marks binary"
     )
 
 
@@ -384,20 +405,40 @@ def add_up(served: DataFrame, listed: DataFrame, house: House) -> DataFrame:
             p = np.log10(STRENGTH + h.discount * h.tables[context]) + b.column("p").fill_null(0).to_numpy()[own]
             p = np.where(stay > 0, np.log10(stay + 10**p), p) - np.log10(STRENGTH + h.customers[context])
             c = b.column("c").fill_null(0).to_numpy()[own]
-            row, back = np.unique(np.repeat(b.column("base").filter(pa.array(~word)).to_numpy(), size) + doc, return_inverse=True)
-            total = lambda x: pa.array(np.bincount(back, x, minlength=len(row)).astype("f8"))
-            none = [pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.bool_())]
-            yield pa.record_batch([pa.array(row), *none, total(None), total(c > 0), total(np.log10(c + 0.5)), total(p)], names)
-            for e in np.flatnonzero(b.column("ids").is_valid().to_numpy(zero_copy_only=False)).tolist():
-                ids, out = b.column("ids")[e].values, b.column("held")[e].values
-                row = pa.array(b.column("base")[e].as_py() + np.arange(len(ids)))
-                yield pa.record_batch([row, ids, out, *[pa.array(np.zeros(len(ids)))] * 4], names)
-
-    names = ["row", "doc_id", "held_out", "n", "known", "base_sum", "sum"]
-    sums = stream.mapInArrow(
-        run, "row bigint, doc_id bigint, held_out boolean, n double, known double, base_sum double, sum double"
+            base = b.column("base").filter(pa.array(~word)).to_numpy()
+            row, back = np.unique(np.repeat(base, size) + doc, return_inverse=True)
+            blocks = np.unique(base)
+            edges = np.searchsorted(row, np.r_[blocks, 1 << 62])
+            total = lambda x: np.bincount(back, x, minlength=len(row))
+            counts, sums = np.stack([total(None), total(c > 0)], 1), np.stack([total(np.log10(c + 0.5)), total(p)], 1)
+            texts = (row - np.repeat(blocks, np.diff(edges))).astype("u2")
+            none = pa.nulls(len(blocks), pa.binary())
+            yield pa.record_batch(
+                [pa.array(blocks), _pack(texts, edges), _pack(counts.astype("u4").ravel(), 2 * edges), _pack(sums.ravel(), 2 * edges), none, none],
+                names,
+            )
+            listing = b.filter(b.column("ids").is_valid())
+            none = pa.nulls(listing.num_rows, pa.binary())
+            yield pa.record_batch([listing.column("base"), none, none, none, listing.column("ids"), listing.column("marks")], names)
+
+    names = ["base", "texts", "counts", "sums", "ids", "marks"]
+    parts = stream.mapInArrow(run, "base bigint, texts binary, counts binary, sums binary, ids binary, marks binary")
+
+    def add(block: pa.Table) -> pa.Table:  # at most 2^16 texts, with an entry a token at the most
+        column = lambda c, kind: _unpack(pa.concat_arrays(block.column(c).chunks), kind)[0]
+        ids, marks, doc = column("ids", "i8"), column("marks", "u1"), column("texts", "u2")
+        counts, sums = column("counts", "u4").reshape(-1, 2), column("sums", "f8").reshape(-1, 2)
+        total = lambda x: pa.array(np.bincount(doc, x, minlength=len(ids)).astype("f8"))
+        return pa.table(
+            {
+                "doc_id": pa.array(ids, mask=marks > 1), "held_out": pa.array(marks % 2 == 1),
+                "n": total(counts[:, 0]), "known": total(counts[:, 1]), "base_sum": total(sums[:, 0]), "sum": total(sums[:, 1]),
+            }
+        )
+
+    return parts.groupBy("base").applyInArrow(
+        add, "doc_id bigint, held_out boolean, n double, known double, base_sum double, sum double"
     )
-    return sums.groupBy("row").agg(*[F.max(c).alias(c) for c in names[1:3]], *[F.sum(c).alias(c) for c in names[3:]])
 
 
 def score_texts(docs: DataFrame, text: str = "text", held_out: Column | None = None) -> DataFrame:

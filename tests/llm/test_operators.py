@@ -19,6 +19,7 @@ import pytest
 import sentencepiece
 
 from talentlens.llm import chat, fingerprints, language, mixing, near, pieces, quality, secrets, topk, warc
+from talentlens.llm.words import Words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me", "no", "pa", "ri") for b in ("n", "st", "ra", "lo", "mi", "t")]
@@ -215,7 +216,7 @@ def test_language_counts_of_common_words(spark, monkeypatch):
     """Splitting the contexts of common words, and their occurrences, changes no count."""
     texts = ["the " + " the ".join(_text(i, 60).split()) for i in range(40)]
     whole = {r.doc_id: r for r in language.score_texts(_docs(spark, texts)).collect()}
-    monkeypatch.setattr(language, "ROW_CONTEXTS", 3)
+    monkeypatch.setattr(language, "common_words", lambda rows: np.array([Words(pa.array(["the"])).hash[0]]).view("i8"))
     split = {r.doc_id: r for r in language.score_texts(_docs(spark, texts)).collect()}
     for i, r in whole.items():
         assert r[:5] == split[i][:5] and math.isclose(r.base_score, split[i].base_score)
