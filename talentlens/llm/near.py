@@ -3,7 +3,8 @@
 A text is its runs of five words, each with a TF-IDF weight. Improved consistent weighted
 sampling draws from each text 40 runs, so that two texts draw the same one with a probability
 that equals their weighted Jaccard similarity. Texts that agree on a whole band of draws are
-compared: first by all draws, then by the exact similarity of the whole texts.
+compared by the exact similarity of the whole texts: first with a leader of the band, which joins
+almost all classes, then all texts of a band that are in different classes by then.
 
 Document frequencies are kept in 2^18 hashed counters, whatever the size of the corpus, so every
 task can hold them. A run that is in less than a hundredth of all documents keeps almost its full
@@ -34,6 +35,10 @@ SMOOTH = 0.01
 LEAST_DRAWS = round(DRAWS * SIMILARITY - 4 * (DRAWS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
 #: Texts of a group that one task compares with their leader in a row.
 GROUP = 256
+#: Texts and bytes of text on either side of a tile, in which all are compared with all.
+TILE, TILE_BYTES = 256, 8_000_000
+#: What rounding may take from a similarity.
+ROUNDING = 1e-6
 _HASH = np.uint64((1 << 40) - 1)
 
 
@@ -216,9 +221,94 @@ def similar_links(pairs: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFra
     return stream.mapInArrow(compare, "a string, b string, similarity double")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFrame:
-    found = similar_links(pairs, texts, df).where(F.col("similarity") >= SIMILARITY)
-    return materialize(found.select("a", "b"), "near-links")
+def similar_texts(texts: pa.Array, held: np.ndarray, met: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Which of the texts numbered ``held`` are near duplicates of which numbered ``met``.
+
+    A run that occurs n times counts as n items, whose weights add up to that of the run. The
+    weight that two texts share is then that of their common items: a product of matrices.
+    """
+    key, h, n = _runs(texts)
+    first = np.repeat(np.cumsum(n) - n, n)
+    time = np.arange(len(first)) - first + 1
+    doc = np.repeat((key >> np.uint64(40)).astype("i8"), n)
+    h = np.repeat(h, n)
+    w = np.exp(_log_weights(h, np.ones(len(h)), df)) * np.where(time > 1, np.log(time / np.maximum(1, time - 1)), 1)
+    total = np.bincount(doc, w, minlength=len(texts))
+    _, item = np.unique(mix(h + time.astype("u8") * np.uint64(1 << 40)), return_inverse=True)
+    shared = np.bincount(item) > 1
+    keep = shared[item]
+    item, doc, w = (np.cumsum(shared) - 1)[item[keep]], doc[keep], np.sqrt(w[keep]).astype("f4")
+    order = np.argsort(item, kind="stable")
+    item, doc, w = item[order], doc[order], w[order]
+    both = np.zeros((len(held), len(met)))
+    for at in range(0, int(shared.sum()), 4096):
+        lo, hi = np.searchsorted(item, [at, at + 4096])
+        part = np.zeros((len(texts), 4096), "f4")
+        part[doc[lo:hi], item[lo:hi] - at] = w[lo:hi]
+        both += part[held] @ part[met].T
+    union = total[held][:, None] + total[met] - both
+    return (both > 0) & (both >= (SIMILARITY - ROUNDING) * union)
+
+
+def band_tiles(signed: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Where texts of a band meet that are in different classes: ``key``, ``root``, ``band``,
+    ``value``, ``tile`` and whether the text is ``held`` there, ``met`` there, or both.
+
+    All texts of a band meet all that are outside its largest class. Both sides are dealt to tiles
+    of bounded size, so a band of any size is compared in parallel and no pair is ever a row.
+    """
+    each = signed.select("key", F.posexplode("bands").alias("band", "value")).join(roots, "key", "left")
+    each = each.join(sizes, "key").withColumn("root", F.coalesce("root", "key"))
+    classes = each.groupBy("band", "value", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    most = F.max(F.struct("n", "size", "root"))
+    parts = lambda n, size: F.ceil(F.greatest(n / TILE, size / TILE_BYTES)).cast("int")
+    bands = (
+        classes.groupBy("band", "value")
+        .agg(F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("size").alias("size"), most.alias("main"))
+        .where("classes > 1")
+        .select(
+            "band", "value", F.col("main.root").alias("main"), parts(F.col("n"), F.col("size")).alias("across"),
+            parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("down"),
+        )
+    )
+    row, column = F.pmod(F.xxhash64("key"), "down").cast("int"), F.pmod(F.xxhash64("key", "band"), "across").cast("int")
+    placed = each.join(bands, ["band", "value"]).select(
+        "*", (F.col("root") != F.col("main")).alias("outside"), row.alias("row"), column.alias("column")
+    )
+    tiles = F.expr(
+        "array_union(transform(sequence(0, down - 1), i -> i * across + column),"
+        " if(outside, sequence(row * across, row * across + across - 1), array()))"
+    )
+    return placed.withColumn("tile", F.explode(tiles)).select(
+        "key", "root", "band", "value", "tile",
+        F.expr("outside and tile div across = row").alias("held"), F.expr("tile % across = column").alias("met"),
+    )
+
+
+def class_links(tiles: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFrame:
+    """Classes that near duplicates in ``tiles`` join, as links (a, b) of their roots."""
+    shared = texts.sparkSession.sparkContext.broadcast(df)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        flag = lambda c: np.flatnonzero(tile.column(c).to_numpy())
+        held, met = flag("held"), flag("met")
+        alike = similar_texts(tile.column("text").combine_chunks(), held, met, shared.value)
+        # Every text gets the first held one that a chain of links leads to: a link a text at most.
+        none = len(held)
+        up = np.arange(none)
+        while True:
+            down = np.where(alike, up[:, None], none).min(0, initial=none)
+            new = np.minimum(up, np.where(alike, down, none).min(1, initial=none))
+            if (new == up).all():
+                break
+            up = new
+        linked = down < none
+        root = tile.column("root").combine_chunks()
+        a, b = np.r_[held, met[linked]], np.r_[held[up], held[down[linked]]]
+        return pa.table({"a": root.take(pa.array(a)), "b": root.take(pa.array(b))})
+
+    found = tiles.join(texts.select("key", "text"), "key").groupBy("band", "value", "tile")
+    return found.applyInArrow(compare, "a string, b string").where("a <> b").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -257,30 +347,27 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     ).withColumn("key", F.md5("text"))
     df = document_frequencies(docs)
     signed = materialize(signatures(docs, df), "near-signatures").dropDuplicates(["key"])
-    links = materialize(candidate_links(signed), "near-candidates")
-    wanted = links.select(F.col("a").alias("key")).union(links.select("b")).distinct()
+    signed = signed.where(F.exists("draws", lambda x: x != 0))  # a text without words is like no other
+    each = signed.select("key", F.posexplode("bands").alias("band", "value"))
+    met = each.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = each.join(met, ["band", "value"], "left_semi").select("key").distinct()
     texts = materialize(
         docs.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "near-texts"
     )
-    # Each text is compared with its likeliest leader first. That joins almost all classes; every
-    # other pair is then compared too, unless its texts are in one class by now.
     likeliest = F.max(F.struct("shared", F.col("b").alias("to")))["to"]
-    first = links.groupBy("a").agg(likeliest.alias("b"))
-    roots = components(_confirmed(first, texts, df))
-    end = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-    rest = materialize(
-        links.join(first, ["a", "b"], "left_anti")
-        .join(end("a"), "a", "left").join(end("b"), "b", "left")
-        .where("coalesce(a_root, a) <> coalesce(b_root, b)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-        "near-candidates",
+    first = candidate_links(signed).groupBy("a").agg(likeliest.alias("b"))
+    found = similar_links(materialize(first, "near-candidates"), texts, df)
+    found = found.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b")
+    roots = components(materialize(found, "near-links")).withColumnRenamed("node", "key")
+    tiles = band_tiles(signed, roots, texts.select("key", F.octet_length("text").alias("size")))
+    joined = components(materialize(class_links(tiles, texts, df), "near-links"))
+    members = (
+        docs.select("doc_id", F.col("key").alias("own"))
+        .join(roots.withColumnRenamed("key", "own"), "own", "left")
+        .select("doc_id", "own", F.coalesce("root", "own").alias("node"))
+        .join(joined, "node", "left")
     )
-    if not rest.isEmpty():
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = components(known.unionByName(_confirmed(rest, texts, df)))
-    members = docs.select("doc_id", F.col("key").alias("own"))
-    members = members.join(roots.withColumnRenamed("node", "own"), "own", "left")
-    return materialize(members.select("doc_id", "own", F.coalesce("root", "own").alias("key")), "near-members")
+    return materialize(members.select("doc_id", "own", F.coalesce("root", "node").alias("key")), "near-members")
 
 
 def document_classes(spark, data_dir: str) -> DataFrame:

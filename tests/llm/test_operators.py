@@ -103,6 +103,42 @@ def test_near_duplicates(spark, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_no_link_of_a_band_is_lost(spark, monkeypatch):
+    """Versions of one text, about as alike as near duplicates must be, against all pairs."""
+    monkeypatch.setattr(near, "TILE", 16)
+    draw, words = random.Random(3), _text(1, 900).split()
+    texts = []
+    for i in range(80):
+        version = [*words, *words[: i % 4 * 10]]
+        for k in draw.sample(range(900), draw.randrange(1, 9)):
+            version[k] = f"changed{i}at{k}"
+        texts.append(" ".join(version))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+
+    runs = [Counter(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    df = Counter(r for c in runs for r in c)
+    weigh = lambda r, n: (1 + math.log(n)) * math.log1p(80 / (df[r] + 0.8))
+    total = [sum(weigh(r, n) for r, n in c.items()) for c in runs]
+    counts = near.document_frequencies(docs)
+    draws = near.sample_runs(pa.array(texts), counts)
+    alike = near.similar_texts(pa.array(texts), np.arange(80), np.arange(80), counts)
+    links, root = 0, list(range(80))
+    for a in range(80):
+        for b in range(a):
+            both = sum(weigh(r, min(n, runs[b][r])) for r, n in runs[a].items() if r in runs[b])
+            similarity = both / (total[a] + total[b] - both)
+            if abs(similarity - 0.8) > 0.002:  # hashed counters differ a little from exact ones
+                assert alike[a, b] == alike[b, a] == (similarity > 0.8)
+            same = (draws[a] == draws[b]).reshape(near.BANDS, near.ROWS).all(1).any()
+            if alike[a, b] and same:
+                links += 1
+                one, other = sorted((root[a], root[b]))
+                root = [one if r == other else r for r in root]
+    assert links > 100 and 1 < len(set(root)) < 80
+    assert [got[i] for i in range(80)] == root
+
+
 def test_fingerprints(spark, empty):
     texts = [_text(i, 200 + 90 * i) for i in range(8)] + ["", "a", "éé🙂"]
     docs = _docs(spark, texts)
