@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from talentlens import schema as S
 from talentlens.functions import finite
 from talentlens.operators.ranks import cumulative_histogram, values_at_ranks
-from talentlens.session import spread
+from talentlens.session import materialize, spread
 
 PROFILE_COLUMNS = [c for c in S.NUMERIC_COLUMNS]
 QUARTILES = (0.25, 0.5, 0.75)
@@ -57,7 +57,7 @@ def profile_columns(emp: DataFrame) -> DataFrame:
     values at ranks floor(h)+1 and ceil(h)+1; those ranks are resolved by the distributed
     rank computation, never by sorting a column in one task.
     """
-    moments = _profile_moments(emp).cache()
+    moments = materialize(_profile_moments(emp))
     spark = emp.sparkSession
     rank_rows = []
     for row in moments.select("column_name", "value_count").collect():
@@ -83,7 +83,6 @@ def profile_columns(emp: DataFrame) -> DataFrame:
           for q, name in zip(QUARTILES, ("p25", "p50", "p75"))]
     )
     out = moments.join(wide_q, "column_name", "left")
-    moments.unpersist()
     return out.select(
         "column_name", "value_count", "null_count", "mean", "stddev", "min_value", "max_value",
         "p25", "p50", "p75",
