@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from talentlens.functions import is_usable
@@ -43,6 +44,14 @@ def test_profile_quartiles_rank_error(spark, medium_dir):
         e = exact[name]
         assert (a.value_count, a.null_count, a.min_value, a.max_value) == (e.value_count, e.null_count, e.min_value, e.max_value)
         assert abs(a.mean - e.mean) <= 1e-9 * max(1.0, abs(e.mean))
+    values = emp.select(*approx).toPandas()
+    for name, a in approx.items():
+        v = np.sort(values[name].to_numpy("float64", na_value=np.nan))
+        v = v[np.isfinite(v)]
+        for q, found in ((0.25, a.p25), (0.5, a.p50), (0.75, a.p75)):
+            first, last = np.searchsorted(v, found) + 1, np.searchsorted(v, found, side="right")
+            slack = 1 + len(v) / 10_000
+            assert first <= last and first - slack <= q * len(v) <= last + slack
 
 
 def test_distinct_requests_within_five_percent(spark, medium_dir):
