@@ -7,8 +7,8 @@ compared by the exact similarity of the whole texts: first with a leader of the
 almost all classes, then all texts of a band that are in different classes by then.
 
 Document frequencies are kept in 2^18 hashed counters, whatever the size of the corpus, so every
-task can hold them. A run that is in less than a hundredth of all documents keeps almost its full
-weight: copies of a text do not make the text itself look common.
+task can hold them. They count few texts of each group of versions, found by plain min-hashes: copies
+of a text, edited ones too, do not make the text itself look common, however many there are.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ DRAWS = BANDS * ROWS
 COUNTERS, SEGMENT = 1 << 18, 256
 #: Share of all documents that is added to each document frequency.
 SMOOTH = 0.01
+#: Bands of min-hashes, and hashes of each; texts that share one count as versions of one text.
+VERSION_BANDS, VERSION_ROWS = 4, 8
 #: Texts that share fewer draws are not compared; at the least similarity it is 4 deviations off.
 LEAST_DRAWS = round(DRAWS * SIMILARITY - 4 * (DRAWS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
 #: Texts of a group that one task compares with their leader in a row.
@@ -50,31 +52,75 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Documents a hashed counter, over all rows of ``texts``; the last item is their number."""
+    """Documents a hashed counter, over all rows of ``texts``; the last item is their number.
+
+    With a column ``copies``, a row counts as one of so many that are one document together.
+    """
 
     def count(batches):
-        total, docs = np.zeros(COUNTERS, "i8"), 0
+        total, docs = np.zeros(COUNTERS), 0.0
         for b in text_batches(batches, "text"):
-            _, h, _ = _runs(b.column("text"))
-            total += np.bincount((h % COUNTERS).astype("i8"), minlength=COUNTERS)
-            docs += b.num_rows
-        parts = [p.tobytes() for p in total.reshape(-1, SEGMENT)] + [np.array([docs], "i8").tobytes()]
+            key, h, _ = _runs(b.column("text"))
+            share = 1 / b.column("copies").to_numpy()
+            total += np.bincount((h % COUNTERS).astype("i8"), share[(key >> np.uint64(40)).astype("i8")], COUNTERS)
+            docs += share.sum()
+        parts = [p.tobytes() for p in total.reshape(-1, SEGMENT)] + [np.array([docs]).tobytes()]
         yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "n"])
 
     def add(key, group):
-        n = sum(np.frombuffer(x.as_py(), "i8") for x in group.column("n"))
+        n = sum(np.frombuffer(x.as_py()) for x in group.column("n"))
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "n": pa.array([n.tobytes()], pa.binary())})
 
-    parts = texts.select("text").mapInArrow(count, "part int, n binary")
+    copies = F.col("copies") if "copies" in texts.columns else F.lit(1)
+    parts = texts.select("text", copies.cast("bigint").alias("copies")).mapInArrow(count, "part int, n binary")
     summed = parts.groupBy("part").applyInArrow(add, "part int, n binary").collect()
     if not summed:
         return np.zeros(COUNTERS + 1, "i8")
-    return np.concatenate([np.frombuffer(r.n, "i8") for r in sorted(summed, key=lambda r: r.part)])
+    return np.rint(np.concatenate([np.frombuffer(r.n) for r in sorted(summed, key=lambda r: r.part)])).astype("i8")
+
+
+def version_bands(texts: pa.Array) -> np.ndarray:
+    """Bands of plain min-hashes of each text's runs, one row a text; texts without words have zeros."""
+    doc, h = Words(texts, MARKS).shingles(SHINGLE_WORDS)
+    out = np.zeros((len(texts), VERSION_BANDS), "u8")
+    if len(doc):
+        first, spread = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]), mix(h)
+        odd = np.random.default_rng(20_240_602).integers(1 << 62, size=VERSION_BANDS * VERSION_ROWS).astype("u8") * np.uint64(2) + np.uint64(1)
+        for k, x in enumerate(odd):
+            band = k % VERSION_BANDS
+            out[doc[first], band] = mix(out[doc[first], band] * np.uint64(31) + np.minimum.reduceat(spread * x, first))
+    return out
+
+
+def class_frequencies(texts: DataFrame) -> np.ndarray:
+    """Document frequencies in which a group of versions of one text counts about once.
+
+    Only texts count that have the least id in each of their bands. Of texts that share a band with
+    probability p that is about 1/p, whatever their number: two of those that are 0.8 alike. The last
+    item is the number of all distinct texts, so a few versions are never a large share.
+    """
+
+    def band(batches):
+        for b in text_batches(batches, "text"):
+            bands = version_bands(b.column("text")).view("i8")
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1)), VERSION_BANDS)
+            yield pa.record_batch([b.column("id"), lists.cast(pa.list_(pa.int64()))], ["id", "bands"])
+
+    texts = texts.select(F.xxhash64("text").alias("id"), "text")
+    banded = materialize(texts.mapInArrow(band, "id bigint, bands array<bigint>"), "near-versions")
+    least = banded.select("id", F.posexplode("bands").alias("band", "value")).groupBy("band", "value").agg(F.min("id").alias("id"))
+    leaders = least.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") == VERSION_BANDS).select("id")
+    copies = banded.groupBy("id").agg(F.count("*").alias("copies"))
+    counted = materialize(copies.join(leaders, "id"), "near-versions")
+    df = document_frequencies(texts.join(counted, "id"))
+    df[-1] = copies.count()
+    return df
 
 
 def _log_weights(h: np.ndarray, n: np.ndarray, df: np.ndarray) -> np.ndarray:
     docs = max(1, int(df[-1]))
-    idf = np.log1p(docs / (df[(h % COUNTERS).astype("i8")] + SMOOTH * docs))
+    # Runs that only uncounted versions have are in one document, too.
+    idf = np.log1p(docs / (np.maximum(df[(h % COUNTERS).astype("i8")], 1) + SMOOTH * docs))
     return np.log((1 + np.log(n)) * idf).astype("f4")
 
 
@@ -345,7 +391,7 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.select(
         "doc_id", F.coalesce(F.col(text), F.lit("")).alias("text")
     ).withColumn("key", F.md5("text"))
-    df = document_frequencies(docs)
+    df = class_frequencies(docs)
     signed = materialize(signatures(docs, df), "near-signatures").dropDuplicates(["key"])
     signed = signed.where(F.exists("draws", lambda x: x != 0))  # a text without words is like no other
     each = signed.select("key", F.posexplode("bands").alias("band", "value"))

@@ -103,9 +103,34 @@ def test_near_duplicates(spark, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_in_a_large_group(spark):
+    """A third of all texts are versions of one, each with four changed words: 0.875 alike to it."""
+    words = _text(0, 304).split()
+    texts = [" ".join(words)]
+    for i in range(60):
+        texts.append(" ".join(f"changed{i}at{k}" if k % 70 == 20 + i % 40 and k < 280 else w for k, w in enumerate(words)))
+    texts += [_text(i, 304) for i in range(1, 121)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    assert [got[i] for i in range(181)] == [0] * 61 + list(range(61, 181))
+
+
+def test_group_size_does_not_change_frequencies(spark):
+    """Exact copies count once, and of many versions a few."""
+    words = _text(0, 304).split()
+    versions = [" ".join([*words[:k], f"changed{k}", *words[k + 1 :]]) for k in range(300)]
+    docs = spark.createDataFrame([(t,) for t in [*versions, *[versions[0]] * 500, *[_text(i, 50) for i in range(1, 101)]]], "text string")
+    df = near.class_frequencies(docs)
+    assert df[-1] == 400 and df[:-1].max() < 10
+
+
 def test_no_link_of_a_band_is_lost(spark, monkeypatch):
-    """Versions of one text, about as alike as near duplicates must be, against all pairs."""
+    """Versions of one text, about as alike as near duplicates must be, against all pairs.
+
+    All rows count for the weights here, so that the versions are just about as alike.
+    """
     monkeypatch.setattr(near, "TILE", 16)
+    monkeypatch.setattr(near, "class_frequencies", near.document_frequencies)
     draw, words = random.Random(3), _text(1, 900).split()
     texts = []
     for i in range(80):
