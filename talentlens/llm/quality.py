@@ -114,11 +114,15 @@ def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty:
 
 
 def labelled_sample(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> pd.DataFrame:
-    """``text`` and ``grade`` of the ``rows`` rated texts whose ids have the least hash."""
+    """``text`` and ``grade`` of the ``rows`` rated ids with the least hash, by id.
+
+    Each id gives one text, the least of its rows, so an id of many rows weighs no more than others.
+    """
     chosen = grades.where("grade is not null and doc_id is not null").dropDuplicates(["doc_id"])
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` rows
-    return picked.select("text", F.col("grade").cast("int").alias("grade")).toPandas()
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    single = picked.groupBy("doc_id", F.col("grade").cast("int").alias("grade")).agg(F.min("text").alias("text"))
+    return single.toPandas().sort_values("doc_id", ignore_index=True)[["text", "grade"]]  # at most ``rows`` rows
 
 
 def train_grader(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> Grader:

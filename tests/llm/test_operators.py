@@ -244,6 +244,13 @@ def test_grader_on_texts_it_has_not_seen():
     assert quality.fit_grader(pa.array([], pa.string()), np.zeros(0, "i8")).tails(pa.array(["x", None])).shape == (2, 1)
 
 
+def test_rated_sample_has_one_text_an_id(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)] + [(3, f"words {i}") for i in range(300)], "doc_id long, text string")
+    grades = spark.createDataFrame([(i, i % 3) for i in range(20)], "doc_id long, grade int")
+    got = quality.labelled_sample(docs, grades)
+    assert list(zip(got["text"], got["grade"], strict=True)) == [(f"text {i}", i % 3) for i in range(20)]
+
+
 def test_language_scores(spark, empty):
     texts = [_text(i % 40, 80) for i in range(200)] + ["", "Ab aB\tzz"]
     rows = language.score_texts(_docs(spark, texts)).collect()
