@@ -73,7 +73,7 @@ def _levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """One row for each tool call, and for each result that no call asked for.
+    """One row for each tool call, and for each result that is not linked to a call.
 
     ``messages``: conv_id, turn, role, text, tool_calls (array of id, name and arguments as JSON)
     and tool_call_id (of results, whose role is ``tool``). ``tools``: the arguments' schema by name.
@@ -81,9 +81,9 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     Returns conv_id, level (calls that use no other's result are 0), turn, position, call_id, name,
     status, errors and record, canonical JSON of the call with its result. Sorting a conversation by
     level, turn and position puts each call after all that it uses. Status is the first that holds:
-    ``no_call``, ``repeated`` (an earlier call has the id), ``cyclic``, ``unknown_tool``,
-    ``invalid``, ``no_result`` or ``ok``. Of several results for an id the earliest counts. Null
-    ids link to nothing; a null conversation is one conversation.
+    ``no_call`` (a result that no call asked for), ``extra_result`` (its call has an earlier one),
+    ``repeated`` (an earlier call has the id), ``cyclic``, ``unknown_tool``, ``invalid``,
+    ``no_result`` or ``ok``. Null ids link to nothing; a null conversation is one conversation.
     """
     chat = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat")
     calls = messages.select("conv_id", chat, "turn", F.posexplode("tool_calls").alias("position", "call")).select(
@@ -93,24 +93,31 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     first = calls.where("id is not null").groupBy("chat", "id").agg(
         F.min(F.struct("turn", "position", "name", "arguments")).alias("first")
     )
-    results = (
-        messages.where("role = 'tool' and tool_call_id is not null")
-        .groupBy(chat, F.col("tool_call_id").alias("id"))
-        .agg(F.min(F.struct("turn", "text")).alias("result"), F.first("conv_id").alias("of"))
+    answers = messages.where("role = 'tool'").select(
+        "conv_id", chat, "turn", F.col("tool_call_id").alias("id"), "text", F.monotonically_increasing_id().alias("row")
     )
+    answers = materialize(answers, "chat-results")
+    results = answers.where("id is not null").groupBy("chat", "id").agg(F.min(F.struct("turn", "text", "row")).alias("result"))
     once = first.select("chat", "id", F.col("first.arguments").alias("arguments"))
     ids = first.join(_levels(once).withColumn("uses", F.lit(True)), ["chat", "id"], "left")
-    linked = calls.join(ids, ["chat", "id"], "left").join(results, ["chat", "id"], "full")
+    linked = calls.join(ids, ["chat", "id"], "left").join(results, ["chat", "id"], "left")
     mine = F.struct("turn", "position", "name", "arguments")
     rows = linked.select(
-        F.coalesce("conv_id", "of").alias("conv_id"),
-        F.when(F.col("uses"), F.col("level")).otherwise(0).alias("level"),
-        F.coalesce("turn", "result.turn").cast("bigint").alias("turn"), F.col("position").cast("int").alias("position"),
+        "conv_id", F.when(F.col("uses"), F.col("level")).otherwise(0).alias("level"),
+        F.col("turn").cast("bigint").alias("turn"), F.col("position").cast("int").alias("position"),
         F.col("id").alias("call_id"), "name", "arguments", F.col("result.text").alias("result"),
-        F.when(F.col("position").isNull(), "no_call")
-        .when(F.col("first").isNotNull() & ~mine.eqNullSafe(F.col("first")), "repeated")
+        F.when(F.col("first").isNotNull() & ~mine.eqNullSafe(F.col("first")), "repeated")
         .when(F.col("uses") & F.col("level").isNull(), "cyclic").alias("status"),
     )
+    taken = results.join(first, ["chat", "id"], "left").select("chat", "id", F.col("result.row").alias("least"), F.col("first").isNotNull().alias("called"))
+    loose = answers.where("id is not null").join(taken, ["chat", "id"]).where("not called or row <> least")
+    none = F.lit(None).cast("string")
+    rest = loose.unionByName(answers.where("id is null").withColumns({"least": F.col("row"), "called": F.lit(False)})).select(
+        "conv_id", F.lit(0).alias("level"), F.col("turn").cast("bigint").alias("turn"), F.lit(None).cast("int").alias("position"),
+        F.col("id").alias("call_id"), none.alias("name"), none.alias("arguments"), F.col("text").alias("result"),
+        F.when(F.col("called"), "extra_result").otherwise("no_call").alias("status"),
+    )
+    rows = rows.unionByName(rest)
 
     def check(batches):
         for b in batches:
@@ -124,7 +131,7 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                     wrong = schema_errors(arguments, {"type": "object", **tools[name]})
                 found = known or ("unknown_tool" if name not in tools else "invalid" if wrong else "no_result" if result is None else "ok")
                 status.append(found)
-                errors.append(wrong if known != "no_call" else [])
+                errors.append(wrong)
                 records.append(canonical({"arguments": arguments, "id": call, "name": name, "result": result}))
             yield pa.record_batch(
                 [*b.columns[:6], pa.array(status, pa.string()), pa.array(errors, pa.list_(pa.string())), pa.array(records, pa.string())],

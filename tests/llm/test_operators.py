@@ -308,3 +308,15 @@ def test_tool_calls(spark):
     assert got[4, 1].level == 1 and got[1, 1].errors == ["z: not string"]
     assert got[1, 1].record == '{"arguments":{"q":"é","z":1},"id":"c","name":"f","result":"r"}'
     assert chat.link_tool_calls(spark.createDataFrame([], kind), tools).count() == 0
+
+
+def test_every_tool_result_has_a_row(spark):
+    """Results without an id, of no call, and after a call's first one; all are made up."""
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    rows = [(1, 0, "assistant", None, [("a", "f", "{}")], None)]
+    rows += [(1, k + 1, "tool", f"r{k}", None, i) for k, i in enumerate(["a", "a", "a", None, None, "q", "q"])] + [(1, 7, "tool", "r6", None, "q")]
+    got = chat.link_tool_calls(spark.createDataFrame(rows, kind), {"f": {}}).collect()
+    assert sorted((r.turn, r.status, json.loads(r.record)["result"]) for r in got) == [
+        (0, "ok", "r0"), (2, "extra_result", "r1"), (3, "extra_result", "r2"), (4, "no_call", "r3"), (5, "no_call", "r4"),
+        (6, "no_call", "r5"), (7, "no_call", "r6"), (7, "no_call", "r6"),
+    ]
