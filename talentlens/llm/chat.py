@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,32 +16,130 @@ REFERENCE = r'"\$result"\s*:\s*"([^"]+)"'
 _TYPES = {
     "string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None),
 }
+_NUMBER, _SCHEMA = (int, float), (dict, bool)
+#: Keywords of JSON Schema that are checked, with the types of their values.
+_KEYWORDS = {
+    "type": (str, list), "enum": list, "const": object, "minimum": _NUMBER, "maximum": _NUMBER, "exclusiveMinimum": _NUMBER,
+    "exclusiveMaximum": _NUMBER, "minLength": int, "maxLength": int, "pattern": str, "items": _SCHEMA, "minItems": int,
+    "maxItems": int, "required": list, "properties": dict, "additionalProperties": _SCHEMA, "anyOf": list, "oneOf": list,
+    "allOf": list, "$ref": str, "$defs": dict, "definitions": dict,
+}
+#: Keywords that allow and forbid nothing.
+_REMARKS = {"title", "description", "default", "examples", "$schema", "$id", "$comment", "deprecated", "readOnly", "writeOnly"}
+
+
+def _target(ref: str, root: dict):
+    """The part of ``root`` that a reference such as ``#/$defs/name`` names, or None."""
+    found = root if ref.startswith("#") else None
+    for part in ref.split("/")[1:]:
+        found = found.get(part.replace("~1", "/").replace("~0", "~")) if isinstance(found, dict) else None
+    return found if ref == "#" or ref.startswith("#/") else None
+
 
+def _endless(schema, root: dict, above: tuple = ()) -> bool:
+    """Whether references lead from ``schema`` back to itself for the same value."""
+    if not isinstance(schema, dict):
+        return False
+    inner = [x for k in ("anyOf", "oneOf", "allOf") for x in schema.get(k, [])]
+    inner += [_target(schema["$ref"], root)] if "$ref" in schema else []
+    return id(schema) in above or any(_endless(x, root, (*above, id(schema))) for x in inner)
+
+
+def unsupported(schema, root: dict | None = None) -> list[str]:
+    """Keywords in ``schema`` that `schema_errors` does not check, or whose values it cannot read."""
+    if isinstance(schema, bool):
+        return []
+    root, out = schema if root is None else root, set()
+    for k, v in schema.items():
+        if k in _REMARKS:
+            continue
+        kind = _KEYWORDS.get(k, ())
+        fits = isinstance(v, kind) and not (isinstance(v, bool) and kind in (int, _NUMBER))
+        inner = []
+        if fits and k == "type":
+            fits = all(isinstance(x, str) and x in _TYPES for x in ([v] if isinstance(v, str) else v))
+        elif fits and k == "pattern":
+            try:
+                re.compile(v)
+            except re.error:
+                fits = False
+        elif fits and k == "$ref":
+            fits = isinstance(_target(v, root), _SCHEMA)
+        elif fits and k in ("properties", "$defs", "definitions"):
+            inner = list(v.values())
+        elif fits and k in ("anyOf", "oneOf", "allOf"):
+            inner = v
+        elif fits and k in ("items", "additionalProperties"):
+            inner = [v]
+        fits = fits and all(isinstance(x, _SCHEMA) for x in inner)
+        out |= {x for i in inner for x in unsupported(i, root)} if fits else {k}
+    return sorted(out or ({"$ref"} if _endless(schema, root) else set()))
+
+
+def _plain(value):
+    """A form in which values are equal as in JSON: 1 is 1.0, but not true."""
+    if isinstance(value, dict):
+        return "object", {k: _plain(v) for k, v in value.items()}
+    return (type(value).__name__, value) if isinstance(value, bool) else [_plain(v) for v in value] if isinstance(value, list) else value
 
-def schema_errors(value, schema: dict, at: str = "") -> list[str]:
-    """Where ``value`` breaks ``schema``: type, enum, minimum, maximum, required, properties,
-    additionalProperties and items of JSON Schema. A ``$result`` reference fits everywhere."""
+
+def _refers(value) -> bool:
+    """Whether ``value`` has a ``$result`` reference in it."""
+    if isinstance(value, dict):
+        return set(value) == {"$result"} or any(map(_refers, value.values()))
+    return isinstance(value, list) and any(map(_refers, value))
+
+
+def _is(value, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
+
+
+def schema_errors(value, schema, at: str = "", root: dict | None = None) -> list[str]:
+    """Where ``value`` breaks ``schema``, a JSON Schema without `unsupported` keywords. A ``$result``
+    reference fits everywhere."""
     if isinstance(value, dict) and set(value) == {"$result"}:
         return []
-    where, kind = at or "arguments", schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{where}: not {kind}"]
+    where, root = at or "arguments", schema if root is None else root
+    if isinstance(schema, bool):
+        return [] if schema else [f"{where}: not allowed"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, k) for k in kinds):
+        return [f"{where}: not {' or '.join(kinds)}"]
     out = []
-    if "enum" in schema and value not in schema["enum"]:
+    allowed = schema.get("enum", [value]), [schema.get("const", value)]
+    if not _refers(value) and not all(_plain(value) in map(_plain, x) for x in allowed):
         out.append(f"{where}: not allowed")
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        out.append(f"{where}: out of range")
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        inside = schema.get("minimum", value) <= value <= schema.get("maximum", value)
+        above = "exclusiveMinimum" not in schema or value > schema["exclusiveMinimum"]
+        if not (inside and above and ("exclusiveMaximum" not in schema or value < schema["exclusiveMaximum"])):
+            out.append(f"{where}: out of range")
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems")):
+        if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, len(value)):
+            out.append(f"{where}: wrong length")
+    if isinstance(value, str) and "pattern" in schema and not re.search(schema["pattern"], value):
+        out.append(f"{where}: does not match")
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, other = schema.get("properties", {}), schema.get("additionalProperties", True)
         out += [f"{at}.{k}: missing".lstrip(".") for k in schema.get("required", []) if k not in value]
         for k in sorted(value):
-            if k in known:
-                out += schema_errors(value[k], known[k], f"{at}.{k}".lstrip("."))
-            elif schema.get("additionalProperties") is False:
+            if k in known or other is not False:
+                out += schema_errors(value[k], known.get(k, other), f"{at}.{k}".lstrip("."), root)
+            else:
                 out.append(f"{at}.{k}: unknown".lstrip("."))
     if isinstance(value, list) and "items" in schema:
         for i, x in enumerate(value):
-            out += schema_errors(x, schema["items"], f"{at}[{i}]")
+            out += schema_errors(x, schema["items"], f"{at}[{i}]", root)
+    for part in [*schema.get("allOf", []), *([_target(schema["$ref"], root)] if "$ref" in schema else [])]:
+        out += schema_errors(value, part, at, root)
+    for k in ("anyOf", "oneOf"):
+        if k in schema:
+            n = sum(not schema_errors(value, x, at, root) for x in schema[k])
+            if n == 0 or (k == "oneOf" and n > 1 and not _refers(value)):
+                out.append(f"{where}: fits {n} of {k}")
     return out
 
 
@@ -82,7 +181,8 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     status, errors and record, canonical JSON of the call with its result. Sorting a conversation by
     level, turn and position puts each call after all that it uses. Status is the first that holds:
     ``no_call`` (a result that no call asked for), ``extra_result`` (its call has an earlier one),
-    ``repeated`` (an earlier call has the id), ``cyclic``, ``unknown_tool``, ``invalid``,
+    ``repeated`` (an earlier call has the id), ``cyclic``, ``unknown_tool``,
+    ``unsupported_schema`` (errors name the keywords that cannot be checked), ``invalid``,
     ``no_result`` or ``ok``. Null ids link to nothing; a null conversation is one conversation.
     """
     chat = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat")
@@ -119,6 +219,9 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     )
     rows = rows.unionByName(rest)
 
+    schemas = {name: {"type": "object", **schema} for name, schema in tools.items()}
+    unread = {name: [f"schema: {k} is not supported" for k in unsupported(schema)] for name, schema in schemas.items()}
+
     def check(batches):
         for b in batches:
             status, errors, records = [], [], []
@@ -127,9 +230,13 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                     arguments, wrong = json.loads(text or "{}"), []
                 except ValueError:
                     arguments, wrong = text, ["arguments: not JSON"]
+                skipped = not wrong and unread.get(name)
                 if name in tools and not wrong:
-                    wrong = schema_errors(arguments, {"type": "object", **tools[name]})
-                found = known or ("unknown_tool" if name not in tools else "invalid" if wrong else "no_result" if result is None else "ok")
+                    wrong = skipped or schema_errors(arguments, schemas[name])
+                found = known or (
+                    "unknown_tool" if name not in tools else "unsupported_schema" if skipped
+                    else "invalid" if wrong else "no_result" if result is None else "ok"
+                )
                 status.append(found)
                 errors.append(wrong)
                 records.append(canonical({"arguments": arguments, "id": call, "name": name, "result": result}))

@@ -320,3 +320,29 @@ def test_every_tool_result_has_a_row(spark):
         (0, "ok", "r0"), (2, "extra_result", "r1"), (3, "extra_result", "r2"), (4, "no_call", "r3"), (5, "no_call", "r4"),
         (6, "no_call", "r5"), (7, "no_call", "r6"), (7, "no_call", "r6"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("schema", "good", "bad"),
+    [
+        ({"type": ["string", "null"]}, ["a", None], [1, True]), ({"pattern": "^a+$"}, ["aa", 1], ["ab"]),
+        ({"minLength": 2, "maxLength": 3}, ["ab", "abc"], ["a", "abcd"]), ({"minItems": 1, "maxItems": 2}, [[1]], [[], [1, 2, 3]]),
+        ({"const": 1}, [1, 1.0], [True, 2]), ({"enum": [0, "a"]}, [0, "a"], [False]), ({"exclusiveMinimum": 0, "exclusiveMaximum": 2}, [1], [0, 2]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, ["a", 3], [2]), ({"oneOf": [{"minimum": 1}, {"maximum": 3}]}, [0, 4], [2]),
+        ({"allOf": [{"minimum": 1}, {"maximum": 3}]}, [2], [0, 4]), ({"additionalProperties": {"type": "integer"}}, [{"a": 1}], [{"a": "b"}]),
+        ({"$defs": {"n": {"properties": {"next": {"$ref": "#/$defs/n"}}, "required": ["v"]}}, "$ref": "#/$defs/n"}, [{"v": 1, "next": {"v": 2}}], [{"v": 1, "next": {}}]),
+    ],
+)
+def test_schema_keywords(schema, good, bad):
+    assert chat.unsupported(schema) == []
+    assert not any(chat.schema_errors(x, schema) for x in good) and all(chat.schema_errors(x, schema) for x in bad)
+    assert chat.schema_errors({"$result": "a"}, schema) == []
+
+
+def test_schemas_that_cannot_be_checked_are_named(spark):
+    assert chat.unsupported({"properties": {"a": {"format": "date"}}, "not": {}, "title": "t"}) == ["format", "not"]
+    assert chat.unsupported({"$ref": "#"}) == chat.unsupported({"$ref": "other.json"}) == ["$ref"]
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    row = (1, 0, "assistant", None, [("a", "f", '{"a":"x"}')], None)  # made up
+    got = chat.link_tool_calls(spark.createDataFrame([row], kind), {"f": {"properties": {"a": {"format": "date"}}}}).first()
+    assert (got.status, got.errors) == ("unsupported_schema", ["schema: format is not supported"])
