@@ -38,14 +38,12 @@ def fingerprints(texts: list[str]) -> list[str]:
     """
     sizes = np.array([len(t) for t in texts], "i8")
     order = np.argsort(-sizes, kind="stable")
-    joined = "\0".join([texts[i] for i in order]) + "\0\0"
-    raw = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-    seen = (raw * np.uint32(2654435761) >> np.uint32(16)) % np.uint32(255) + np.uint32(1)
     n = sizes[order]
     at = np.r_[0, np.cumsum(n + 1)[:-1]].astype("i8")
-    seen = seen.astype("u1")
-    seen[at + n] = 0
-    seen[-1:] = 0
+    seen = np.zeros(int(n.sum()) + len(n) + 1, "u1")
+    for k, i in enumerate(order.tolist()):  # one text at a time: code points take four bytes
+        raw = np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), "<u4")
+        seen[at[k] : at[k] + n[k]] = (raw * np.uint32(2654435761) >> np.uint32(16)) % np.uint32(255) + np.uint32(1)
     # What a sample holds depends on the character and the next one, so few agree by chance.
     pairs = _SPREAD[seen[:-1]] ^ (seen[1:] * np.uint8(167))
     level = np.maximum(0, np.ceil(np.log2(np.maximum(2 * n + 64, 1) / SAMPLES))).astype("i8")

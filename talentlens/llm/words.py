@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ALL = np.arange(256)
 #: Bytes that end a word: white space.
@@ -87,16 +88,31 @@ class Words:
         return np.concatenate([self.doc[:k][whole], short]), np.concatenate([out[whole], rest])
 
 
-def text_batches(batches, column: str, chars: int = 16_000_000):
-    """Arrow batches joined or kept so that each holds about ``chars`` bytes of text or one batch."""
+def text_batches(batches, column: str, chars: int = 4_000_000):
+    """Arrow batches joined and split so that each holds ``chars`` bytes of ``column`` at most.
+
+    A longer value comes alone.
+    """
     held, size = [], 0
+
+    def joined():
+        return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
     for b in batches:
-        held.append(b)
-        size += b.column(column).nbytes
-        if size >= chars:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
+        ends = np.cumsum(pc.binary_length(b.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype="i8")
+        low = 0
+        while low < b.num_rows:
+            before = int(ends[low - 1]) if low else 0
+            high = int(np.searchsorted(ends, before + chars - size, "right"))
+            if high > low:
+                held.append(b.slice(low, high - low))
+                size += int(ends[high - 1]) - before
+                low = high
+            elif held:
+                yield joined()
+                held, size = [], 0
+            else:
+                yield b.slice(low, 1)
+                low += 1
     if held:
-        joined = pa.Table.from_batches(held).combine_chunks().to_batches()
-        if joined:
-            yield joined[0]
+        yield joined()

@@ -19,7 +19,7 @@ import pytest
 import sentencepiece
 
 from talentlens.llm import chat, fingerprints, language, mixing, near, pieces, quality, secrets, topk, warc
-from talentlens.llm.words import Words
+from talentlens.llm.words import Words, text_batches
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me", "no", "pa", "ri") for b in ("n", "st", "ra", "lo", "mi", "t")]
@@ -346,3 +346,13 @@ def test_schemas_that_cannot_be_checked_are_named(spark):
     row = (1, 0, "assistant", None, [("a", "f", '{"a":"x"}')], None)  # made up
     got = chat.link_tool_calls(spark.createDataFrame([row], kind), {"f": {"properties": {"a": {"format": "date"}}}}).first()
     assert (got.status, got.errors) == ("unsupported_schema", ["schema: format is not supported"])
+
+
+def test_batches_are_split_by_bytes():
+    """One large batch gives the same rows in batches of bounded size; a longer text comes alone."""
+    texts = ["a" * (i % 50) if i % 7 else None for i in range(500)] + ["long" * 100, "é" * 30, ""]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    got = list(text_batches([batch.slice(0, 3), batch.slice(3, 0), batch.slice(3)], "text", 100))
+    assert pa.Table.from_batches(got).to_pydict() == {"id": list(range(len(texts))), "text": texts}
+    sizes = [sum(len((t or "").encode()) for t in b.column("text").to_pylist()) for b in got]
+    assert all(n <= 100 or b.num_rows == 1 for n, b in zip(sizes, got, strict=True)) and len(got) < 200
