@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from talentlens.session import checkpoint_root
 
@@ -24,3 +25,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with ``position``, from 0 by ``order`` within its ``group``, and the group's ``size``.
+
+    Rows are dealt into sorted slices, numbered there and moved up by the slices before, so a group
+    of any size is spread over many tasks. Nulls come first and are a group of their own.
+    """
+    keys = [group, *order]
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
+    placed = materialize(placed.withColumn("place", F.monotonically_increasing_id()), "numbered-rows")
+    placed = placed.withColumn("slice", F.shiftright("place", 33))
+    own = Window.partitionBy("whole")
+    before = F.sum("n").over(own.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    # A row for each slice and each group in it.
+    moves = placed.groupBy(F.col(group).alias("whole"), "slice").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "whole", F.col("slice").alias("part"), (F.coalesce(before, F.lit(0)) - F.col("first")).alias("move"), F.sum("n").over(own).alias("size")
+    )
+    same = F.col(group).eqNullSafe(F.col("whole")) & (F.col("slice") == F.col("part"))
+    joined = placed.join(materialize(moves, "numbered-slices"), same)
+    return joined.select(*df.columns, (F.col("place") + F.col("move")).alias("position"), "size")
