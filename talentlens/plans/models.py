@@ -15,6 +15,7 @@ from talentlens import schema as S
 from talentlens.functions import performance_tier, round_binary
 from talentlens.ml import evaluation
 from talentlens.ml import models as M
+from talentlens.ml.least_squares import fit_least_squares
 from talentlens.operators import scoring
 from talentlens.plans.requests import QUARANTINE_COLUMNS, write_quarantine
 from talentlens.session import dataset_tag, materialize, output_path, spread
@@ -214,31 +215,11 @@ def feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, category string, slot int, mean double, stddev double")
 
 
-def linear_terms(model: PipelineModel) -> list[tuple[str, float]]:
-    """Coefficients of a fitted linear pipeline on unscaled features and 0/1 indicators."""
-    prep = PipelineModel(stages=list(model.stages[:-1]))
-    lr = model.stages[-1]
-    coefs = lr.coefficients.toArray().tolist()
-    scale = M.scaler_state(prep)
-    n_num = len(scale)
-    intercept = lr.intercept - sum(b * mean / std for (_, mean, std), b in zip(scale, coefs) if std > 0)
-    # A feature with one value is a multiple of the intercept's column. Of all splits between
-    # them, the one of least norm is in proportion to the values of their columns.
-    intercept /= 1 + sum(mean * mean for _, mean, std in scale if std == 0)
-    terms = [(name, b / std if std > 0 else intercept * mean) for (name, mean, std), b in zip(scale, coefs[:n_num])]
-    rest = coefs[n_num:]
-    for f, labels in M.category_labels(prep).items():
-        for c in labels[1:]:
-            terms.append((f"{f}={c}", rest.pop(0)))
-    return [("intercept", intercept), *terms]
-
-
 def train_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients over every complete row, one row per design term."""
     complete = M.complete_rows(read_employees(spark, data_dir))
-    spec = M.ModelSpec("linear_regression", "", "linear")
-    _, fitted = M.fit_models(complete, [spec])
-    return spark.createDataFrame(linear_terms(fitted["linear_regression"]), "term string, coefficient double")
+    terms = fit_least_squares(complete, S.NUMERIC_FEATURES, S.CATEGORICAL_FEATURES, S.TARGET)
+    return spark.createDataFrame(terms, "term string, coefficient double")
 
 
 def _tree_summary(spark: SparkSession, data_dir: str, key: str):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from talentlens import schema as S
 from talentlens.ml import models as M
+from talentlens.ml.least_squares import fit_least_squares
 from talentlens.operators import scoring, summary
-from talentlens.plans import models as PM
 from talentlens.session import output_path, progress_path
 from talentlens.sources.exports import type_export_lines
 from talentlens.sources.requests import validate_requests
@@ -83,7 +83,7 @@ def test_forest_repeats_on_other_partitions(spark, small_dir):
 
 def test_constant_column_gets_the_least_norm(spark, small_dir):
     emp = M.complete_rows(read_employees(spark, small_dir)).withColumn("promotion_status", F.lit(1))
-    terms = dict(PM.linear_terms(M.fit_models(emp, [M.ModelSpec("linear", "", "linear")])[1]["linear"]))
+    terms = dict(fit_least_squares(emp, S.NUMERIC_FEATURES, S.CATEGORICAL_FEATURES, S.TARGET))
     assert np.isclose(terms["intercept"], terms["promotion_status"])
 
 
