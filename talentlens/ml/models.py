@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from talentlens import schema as S
 from talentlens.functions import finite
-from talentlens.session import path_exists, spread
+from talentlens.session import materialize, path_exists, spread
 
 LABEL = S.TARGET
 PREDICTION = "raw_prediction"
@@ -59,6 +59,8 @@ def complete_condition(prefix: str = "") -> Column:
 
 #: Training rows that share a partition.
 ROWS_A_PARTITION = 50_000
+#: Equal training rows that stay together.
+COPIES_A_RUN = 1_000
 
 
 def complete_rows(emp: DataFrame) -> DataFrame:
@@ -194,10 +196,18 @@ def estimator_for(spec: ModelSpec, max_bins: int = 32, memory_mb: int = 512):
 def placed(train: DataFrame) -> DataFrame:
     """``train`` in partitions and an order that its values alone decide.
 
-    Forests draw their samples partition by partition, so a fit then repeats on any cluster.
+    Forests draw their samples partition by partition, so a fit then repeats on any cluster. Equal
+    rows are counted first and dealt out again in runs of bounded size, so one row that fills much
+    of the table is spread over all partitions.
     """
-    parts = max(8, -(-train.count() // ROWS_A_PARTITION))
-    return train.select(*S.COLUMN_NAMES).repartition(parts, *S.COLUMN_NAMES).sortWithinPartitions(*S.COLUMN_NAMES)
+    counted = materialize(train.select(*S.COLUMN_NAMES).groupBy(*S.COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies")))
+    rows = counted.agg(F.sum("copies")).first()[0] or 0
+    parts = max(8, -(-rows // ROWS_A_PARTITION))
+    runs = F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_A_RUN))
+    dealt = counted.withColumn("run", F.explode(runs)).repartition(parts, *S.COLUMN_NAMES, "run")
+    copies = F.least(F.lit(COPIES_A_RUN), F.col("copies") - F.col("run") * COPIES_A_RUN).cast("int")
+    ordered = dealt.sortWithinPartitions(*S.COLUMN_NAMES, "run")
+    return ordered.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*S.COLUMN_NAMES)
 
 
 def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel, dict[str, PipelineModel]]:

@@ -81,6 +81,21 @@ def test_forest_repeats_on_other_partitions(spark, small_dir):
     assert predict(first) == predict(second)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread(spark, small_dir):
+    emp = M.complete_rows(read_employees(spark, small_dir)).limit(800).cache()
+    hot = emp.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30_500)))).drop("copy")
+    other = emp.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(75)))).drop("copy")
+    rows = hot.unionByName(other)
+    got = M.placed(rows)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+    count = lambda df: sorted(map(tuple, df.groupBy(*S.COLUMN_NAMES).count().collect()), key=repr)
+    assert count(got) == count(rows)
+    spec = M.ModelSpec("random_forest", "", "forest", 4, 5, 42)
+    first, second = (M.fit_models(rows.repartition(n), [spec])[1]["random_forest"].stages[-1].toDebugString for n in (3, 7))
+    assert first.split("\n", 1)[1] == second.split("\n", 1)[1]
+
+
 def test_constant_column_gets_the_least_norm(spark, small_dir):
     emp = M.complete_rows(read_employees(spark, small_dir)).withColumn("promotion_status", F.lit(1))
     terms = dict(fit_least_squares(emp, S.NUMERIC_FEATURES, S.CATEGORICAL_FEATURES, S.TARGET))
