@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens import schema as S
+from talentlens.sources.csv_files import csv_fields
 
 EXPORT_LINES_SCHEMA = T.StructType(
     [
@@ -90,22 +91,16 @@ def read_stream(
 
 
 def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The employee table from headed CSV files with the display names, in any order.
+    """The employee table from headed CSV files with the display names, in any order in each file.
 
-    Quoted text may hold commas, quotes and line breaks, so a file is read by one task; deliver a
-    large table as many files. Missing-value tokens, and numbers that are no finite number, are
-    null. A column that the files lack is null.
+    Quoted text may hold commas, quotes and line breaks; a large file is still read by many tasks.
+    Missing-value tokens, and numbers that are no finite number, are null. A column that a file
+    lacks is null in its rows.
     """
-    text = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
-    named = {name.strip("﻿ \t"): name for name in text.columns}
+    text = csv_fields(spark, path, [S.DISPLAY_NAMES[c] for c in S.COLUMN_NAMES])
 
     def typed(column: str, kind: T.DataType):
-        if S.DISPLAY_NAMES[column] not in named:
-            return F.lit(None).cast(kind).alias(column)
-        value = F.col(f"`{named[S.DISPLAY_NAMES[column]]}`")
+        value = F.col(f"`{S.DISPLAY_NAMES[column]}`")
         if column in S.TEXT_COLUMNS:
             return F.when(~value.isin("", "NA", "N/A", "null", "NaN", "nan", "None"), value).alias(column)
         number = value.try_cast("double")
