@@ -220,13 +220,16 @@ def correlation_matrix(emp: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of numeric columns over rows where both are finite.
 
     Each row is unpivoted into its 45 (pair, a, b) values inside the scan's stage and one
-    aggregation keyed by pair computes count, correlation and both variances; the partial
+    aggregation keyed by pair sums values, squares and products; the partial
     aggregation leaves at most 45 rows per task before the shuffle. Null when fewer than
     two rows or either column is constant over them.
     """
     cols = CORRELATION_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     values = {c: finite(F.col(c).cast("double")) for c in cols}
+    # Sums of products are exact enough once columns are near 0 and of one size.
+    shape = emp.agg(*[f(values[c]).alias(f"{k}_{c}") for c in cols for k, f in (("mean", F.avg), ("size", F.stddev_pop))]).first()
+    values = {c: (values[c] - (shape[f"mean_{c}"] or 0.0)) / (shape[f"size_{c}"] or 1.0) for c in cols}
     stacked = spread(emp).select(F.inline(F.array(*[
         F.struct(
             F.lit(i).alias("pair"),
@@ -235,18 +238,23 @@ def correlation_matrix(emp: DataFrame) -> DataFrame:
         )
         for i, (a, b) in enumerate(pairs)
     ]))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    a, b = F.col("a"), F.col("b")
     stats = stacked.groupBy("pair").agg(
         F.count(F.lit(1)).alias("pair_count"),
-        F.corr("a", "b").alias("r"),
-        F.var_samp("a").alias("va"),
-        F.var_samp("b").alias("vb"),
+        *[F.sum(x).alias(n) for n, x in (("sa", a), ("sb", b), ("aa", a * a), ("bb", b * b), ("ab", a * b))],
+        # The variance of a constant column is only almost zero.
+        ((F.min(a) < F.max(a)) & (F.min(b) < F.max(b))).alias("varied"),
     )
+    n, col = F.col("pair_count"), F.col
+    spread_of = lambda square, total: n * col(square) - col(total) * col(total)
+    size = F.sqrt(spread_of("aa", "sa")) * F.sqrt(spread_of("bb", "sb"))
+    r = F.try_divide(n * col("ab") - col("sa") * col("sb"), size)
     names = emp.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
     return F.broadcast(names).join(stats, "pair", "left").select(
         "column_a", "column_b",
         F.coalesce(F.col("pair_count"), F.lit(0)).cast("long").alias("pair_count"),
-        F.when((F.col("pair_count") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0), F.col("r")).alias("pearson"),
+        F.when(F.col("varied"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("pearson"),
     )
 
 
@@ -259,7 +267,7 @@ def _correlation_matrix_sql() -> str:
             vb = f"CAST({b} AS DOUBLE)"
             parts.append(
                 f"SELECT '{a}' AS column_a, '{b}' AS column_b, CAST(count(*) AS BIGINT) AS pair_count, "
-                f"CASE WHEN count(*) >= 2 AND var_samp({va}) > 0 AND var_samp({vb}) > 0 "
+                f"CASE WHEN min({va}) < max({va}) AND min({vb}) < max({vb}) "
                 f"THEN corr({va}, {vb}) END AS pearson "
                 f"FROM employees WHERE isfinite({va}) AND isfinite({vb})"
             )

@@ -314,21 +314,20 @@ def score_scenarios(
     if known_categories is not None:
         eff = mark_unknown_categories(eff, known_categories, "status", None)
     ok = F.col("status") == "ok"
-    pred = F.when(ok, round_binary("raw_prediction", 3))
-    return scorer(eff).select(
-        "employee_id", "scenario_id", "status", pred.alias("predicted_rating"),
-        performance_tier(pred).alias("tier"),
+    scored = scorer(eff).withColumn("predicted_rating", F.when(ok, round_binary("raw_prediction", 3)))
+    return scored.select(
+        "employee_id", "scenario_id", "status", "predicted_rating",
+        performance_tier("predicted_rating").alias("tier"),
         coaching_insights().alias("insights"),
     )
 
 
 def score_scenarios_fixed(emp: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Scenario scoring with the fixed formula; null prediction where an input is unusable."""
-    eff = apply_scenarios(emp, scenarios)
-    pred = fixed_score()
-    return eff.select(
-        "employee_id", "scenario_id", pred.alias("predicted_rating"),
-        performance_tier(pred).alias("tier"), coaching_insights().alias("insights"),
+    scored = apply_scenarios(emp, scenarios).withColumn("predicted_rating", fixed_score())
+    return scored.select(
+        "employee_id", "scenario_id", "predicted_rating",
+        performance_tier("predicted_rating").alias("tier"), coaching_insights().alias("insights"),
     )
 
 
@@ -353,25 +352,26 @@ def scenario_impact_by_department(emp: DataFrame, scenarios: DataFrame) -> DataF
     """
     with_base = emp.where(F.col("department").isNotNull()).withColumn("_baseline", fixed_score())
     eff = apply_scenarios(with_base, scenarios, extra=("_baseline",))
+    # Both values lie on the thousandths grid, so sums are taken exactly in integer
+    # thousandths: the means then round the same way whatever the partitioning. Rows without
+    # both are left out of the sums; a filter would compute every prediction once more.
     both = eff.select(
         "scenario_id", F.col("stored_department").alias("department"),
-        F.col("_baseline").alias("b"), fixed_score().alias("s"),
-    ).where(F.col("b").isNotNull() & F.col("s").isNotNull())
-    # Both values lie on the thousandths grid, so sums are taken exactly in integer
-    # thousandths: the means then round the same way whatever the partitioning.
-    kb = F.round(F.col("b") * 1000).cast("long")
-    ks = F.round(F.col("s") * 1000).cast("long")
-    n = F.count(F.lit(1))
+        F.round(F.col("_baseline") * 1000).cast("long").alias("b"), F.round(fixed_score() * 1000).cast("long").alias("s"),
+    )
+    kb = F.when(F.col("s").isNotNull(), F.col("b"))
+    ks = F.when(F.col("b").isNotNull(), F.col("s"))
+    n = F.count(F.col("b") + F.col("s"))
 
     def mean(k):
-        return round_binary(F.sum(k).cast("double") / n / F.lit(1000.0), 3)
+        return round_binary(F.try_divide(F.sum(k).cast("double"), n) / F.lit(1000.0), 3)
 
     return both.groupBy("scenario_id", "department").agg(
         n.alias("scored_rows"),
         mean(kb).alias("mean_baseline"),
         mean(ks).alias("mean_scenario"),
         mean(ks - kb).alias("mean_change"),
-    )
+    ).where("scored_rows > 0")
 
 
 _DUCK_BASE = "CASE WHEN isfinite(e.attendance_pct) THEN " + _DUCK_R3.format(

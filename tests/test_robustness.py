@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from talentlens import schema as S
 from talentlens.ml import models as M
 from talentlens.ml.least_squares import fit_least_squares
-from talentlens.operators import scoring, summary
+from talentlens.operators import explore, scoring, summary
 from talentlens.session import output_path, progress_path
 from talentlens.sources.exports import type_export_lines
 from talentlens.sources.requests import validate_requests
@@ -52,6 +52,15 @@ def test_payload_must_end_with_its_object(spark):
     assert [got[str(i)] for i in range(8)] == [None, None] + ["malformed_json"] * 6
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    good = json.dumps(PAYLOAD)[:-1]
+    payloads = [good + ', "Age": 41}', good + ', "Age": null}', good + ', "notes": {"a": 1, "a": 2}}', good + ', "model": "x", "model": "decision_tree"}']
+    rows = spark.createDataFrame([(str(i), None, p) for i, p in enumerate(payloads)], "request_id string, received_at timestamp, payload string")
+    got = {r.request_id: (r.error_code, r.age, r.model_key) for r in validate_requests(rows).collect()}
+    assert got == {"0": (None, 41, "random_forest"), "1": ("invalid_value", None, "random_forest"), "2": (None, 40, "random_forest"), "3": (None, 40, "decision_tree")}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_every_request_gets_a_row(spark, small_dir):
     payloads = [json.dumps({**PAYLOAD, "model": m}) for m in S.MODEL_KEYS]
     rows = spark.createDataFrame([(m, None, p) for m, p in zip(S.MODEL_KEYS, payloads)], "request_id string, received_at timestamp, payload string")
@@ -102,6 +111,15 @@ def test_constant_column_gets_the_least_norm(spark, small_dir):
     assert np.isclose(terms["intercept"], terms["promotion_status"])
 
 
+@pytest.mark.parametrize("constant", [0, 1])
+def test_constant_column_has_no_correlation(spark, small_dir, constant):
+    emp = read_employees(spark, small_dir).withColumns({"promotion_status": F.lit(constant), "salary": F.lit(0.1)}).repartition(5)
+    got = {(r.column_a, r.column_b): r for r in explore.correlation_matrix(emp).collect()}
+    assert len(got) == 45 and all((r.pearson is None) == bool({"promotion_status", "salary"} & set(k)) for k, r in got.items())
+    few = {r.pair_count: r.pearson for r in explore.correlation_matrix(emp.limit(1)).collect()}
+    assert set(few.values()) == {None}
+
+
 def test_panel_takes_huge_salaries(spark):
     rows = [("a", 3.0, 1e30), ("a", 4.0, 1e30), ("b", None, 5.0), (None, 1.0, 1.0)]
     emp = spark.createDataFrame(rows, "department string, performance_rating double, salary double")
