@@ -193,21 +193,29 @@ def estimator_for(spec: ModelSpec, max_bins: int = 32, memory_mb: int = 512):
     raise ValueError(f"unknown model family {spec.family!r} for {spec.model_key}")
 
 
-def placed(train: DataFrame) -> DataFrame:
-    """``train`` in partitions and an order that its values alone decide.
+def number_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``copy``, a number from 0 among equal rows, in partitions and an order that values alone decide.
 
-    Forests draw their samples partition by partition, so a fit then repeats on any cluster. Equal
-    rows are counted first and dealt out again in runs of bounded size, so one row that fills much
-    of the table is spread over all partitions.
+    Equal rows are counted first and dealt out again in runs of bounded size, so one row that fills
+    much of the table is spread over all partitions.
     """
-    counted = materialize(train.select(*S.COLUMN_NAMES).groupBy(*S.COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies")))
-    rows = counted.agg(F.sum("copies")).first()[0] or 0
-    parts = max(8, -(-rows // ROWS_A_PARTITION))
+    counted = materialize(rows.select(*S.COLUMN_NAMES).groupBy(*S.COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies")))
+    total = counted.agg(F.sum("copies")).first()[0] or 0
+    parts = max(8, -(-total // ROWS_A_PARTITION))
     runs = F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_A_RUN))
     dealt = counted.withColumn("run", F.explode(runs)).repartition(parts, *S.COLUMN_NAMES, "run")
-    copies = F.least(F.lit(COPIES_A_RUN), F.col("copies") - F.col("run") * COPIES_A_RUN).cast("int")
+    first = F.col("run") * COPIES_A_RUN
+    last = F.least(F.col("copies"), first + COPIES_A_RUN) - 1
     ordered = dealt.sortWithinPartitions(*S.COLUMN_NAMES, "run")
-    return ordered.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*S.COLUMN_NAMES)
+    return ordered.select(*S.COLUMN_NAMES, F.explode(F.sequence(first, last)).alias("copy"))
+
+
+def placed(train: DataFrame) -> DataFrame:
+    """``train`` in partitions and an order that its values alone decide.
+
+    Forests draw their samples partition by partition, so a fit then repeats on any cluster.
+    """
+    return number_copies(train).drop("copy")
 
 
 def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel, dict[str, PipelineModel]]:

@@ -9,6 +9,7 @@ from talentlens import schema as S
 from talentlens.ml import evaluation
 from talentlens.ml import models as M
 from talentlens.operators import quality
+from talentlens.operators.merging import employee_key, merge_exports
 from talentlens.operators.scoring import label_of
 from talentlens.plans.models import fit_and_save
 from talentlens.session import checkpoint_root, dataset_tag, output_path
@@ -19,7 +20,7 @@ from talentlens.sources.exports import (
     type_export_lines,
 )
 from talentlens.sources.sinks import write_table
-from talentlens.sources.tables import read_export_lines, read_model_catalog
+from talentlens.sources.tables import read_employees, read_export_lines, read_model_catalog
 
 
 def load_export(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
@@ -41,6 +42,24 @@ def ingest_employee_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_export(spark, read_export_lines(spark, data_dir), dataset_tag(data_dir))
 
 
+def merge_employee_exports(spark: SparkSession, data_dir: str, newer: DataFrame | None = None) -> DataFrame:
+    """Publish the employee table after all export lines, and after typed lines in ``newer``.
+
+    Rejected lines and lines without an employee ID go to quarantine. Returns the merged table with
+    what happened to each row.
+    """
+    tag = dataset_tag(data_dir) + "-merge"
+    checkpoint_root(spark)
+    typed = type_export_lines(read_export_lines(spark, data_dir)).checkpoint()
+    loaded = (F.col("status") == "ok") & employee_key().isNotNull()
+    write_table(typed.where(~loaded).select(*QUARANTINE_COLUMNS), output_path(spark, "quarantine", "merged_lines", tag), "parquet")
+    lines = typed.where(loaded).select("file_name", "line_no", *S.COLUMN_NAMES)
+    merged = merge_exports(read_employees(spark, data_dir), lines if newer is None else lines.unionByName(newer))
+    path = output_path(spark, "merged_employees", tag)
+    write_table(merged, path, "parquet")
+    return spark.read.schema(merged.schema).parquet(path)
+
+
 def export_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects_by_file(type_export_lines(read_export_lines(spark, data_dir)))
 

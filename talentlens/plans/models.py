@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens import schema as S
-from talentlens.functions import performance_tier, round_binary
-from talentlens.ml import evaluation
+from talentlens.functions import finite, performance_tier, round_binary
+from talentlens.ml import evaluation, explain
 from talentlens.ml import models as M
 from talentlens.ml.least_squares import fit_least_squares
 from talentlens.operators import scoring
+from talentlens.operators.drift import error_by_month
+from talentlens.operators.standing import join_small
 from talentlens.plans.requests import QUARANTINE_COLUMNS, write_quarantine
 from talentlens.session import dataset_tag, materialize, output_path, spread
+from talentlens.sources.exports import type_export_lines
 from talentlens.sources.requests import validate_requests
 from talentlens.sources.sinks import write_table
 from talentlens.sources.tables import (
     read_employees,
+    read_export_lines,
     read_model_catalog,
     read_request_lines,
     read_scenarios,
@@ -202,6 +206,45 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy that each saved model loses on held-out rows when one feature is permuted."""
+    _, models = saved_models(spark, data_dir)
+    return explain.feature_importance(held_out(read_employees(spark, data_dir)), models)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every employee's rating by the default saved model."""
+    specs, models = saved_models(spark, data_dir)
+    return explain.explain_predictions(read_employees(spark, data_dir), models[_default(specs).model_key])
+
+
+def promotion_readiness(
+    spark: SparkSession, data_dir: str, min_rating: float = 4.0, min_experience: int = 5,
+) -> DataFrame:
+    """Rated employees whose prediction by the default saved model and experience reach both thresholds.
+
+    ``department_ready`` and ``department_rated`` count the rows returned and all rated rows of the department.
+    """
+    specs, models = saved_models(spark, data_dir)
+    model, emp = models[_default(specs).model_key], read_employees(spark, data_dir)
+    rated = emp.where(finite(S.TARGET).isNotNull())
+    ok = explain.ready_to_score(rated.where(F.col("experience") >= min_experience), model).where("status = 'ok'")
+    scored = M.model_scorer(model)(ok).withColumn("predicted_rating", round_binary("raw_prediction", 3))
+    ready = materialize(scored.where(F.col("predicted_rating") >= min_rating).select(
+        "employee_id", "department", "experience", S.TARGET, "predicted_rating"))
+    count = lambda df, name: df.groupBy("department").agg(F.count(F.lit(1)).alias(name))
+    counted = join_small(join_small(ready, count(ready, "department_ready"), "department"), count(rated, "department_rated"), "department")
+    return counted.select(*ready.columns, "department_ready", "department_rated")
+
+
+def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each saved model on export lines, by the month in the name of their file."""
+    _, models = saved_models(spark, data_dir)
+    lines = materialize(type_export_lines(read_export_lines(spark, data_dir)).where("status = 'ok'"))
+    known = M.known_categories(spark, next(iter(models.values())))
+    return error_by_month(lines, {k: M.model_scorer(m) for k, m in models.items()}, known)
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.split_train_test(read_employees(spark, data_dir))
 
