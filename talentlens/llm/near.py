@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.llm.components import components
-from talentlens.llm.tables import materialize
+from talentlens.llm.tables import materialize, materialize_by
 from talentlens.llm.words import MARKS, Words, mix, text_batches
 
 SHINGLE_WORDS = 5
@@ -104,15 +104,16 @@ def class_frequencies(texts: DataFrame) -> np.ndarray:
         for b in text_batches(batches, "text"):
             bands = version_bands(b.column("text")).view("i8")
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1)), VERSION_BANDS)
-            yield pa.record_batch([b.column("id"), lists.cast(pa.list_(pa.int64()))], ["id", "bands"])
-
-    texts = texts.select(F.xxhash64("text").alias("id"), "text")
-    banded = materialize(texts.mapInArrow(band, "id bigint, bands array<bigint>"), "near-versions")
-    least = banded.select("id", F.posexplode("bands").alias("band", "value")).groupBy("band", "value").agg(F.min("id").alias("id"))
-    leaders = least.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") == VERSION_BANDS).select("id")
-    copies = banded.groupBy("id").agg(F.count("*").alias("copies"))
-    counted = materialize(copies.join(leaders, "id"), "near-versions")
-    df = document_frequencies(texts.join(counted, "id"))
+            yield pa.record_batch([b.column("key"), lists.cast(pa.list_(pa.int64()))], ["key", "bands"])
+
+    if "key" not in texts.columns:
+        texts = texts.select(F.md5("text").alias("key"), "text")
+    banded = materialize(texts.select("key", "text").mapInArrow(band, "key string, bands array<bigint>"), "near-versions")
+    least = banded.select("key", F.posexplode("bands").alias("band", "value")).groupBy("band", "value").agg(F.min("key").alias("key"))
+    leaders = least.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") == VERSION_BANDS).select("key")
+    copies = banded.groupBy("key").agg(F.count("*").alias("copies"))
+    counted = materialize(copies.join(leaders, "key"), "near-versions")
+    df = document_frequencies(texts.select("key", "text").join(counted, "key"))
     df[-1] = copies.count()
     return df
 
@@ -391,21 +392,18 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.select(
         "doc_id", F.coalesce(F.col(text), F.lit("")).alias("text")
     ).withColumn("key", F.md5("text"))
-    df = class_frequencies(docs)
-    signed = materialize(signatures(docs, df), "near-signatures").dropDuplicates(["key"])
+    # Copies are reduced before they are shuffled, and each distinct text is dealt by its key only once.
+    texts = docs.groupBy("key").agg(F.first("text").alias("text")).withColumn("size", F.octet_length("text"))
+    texts = materialize_by(texts, "key", "near-texts")
+    df = class_frequencies(texts)
+    signed = materialize(signatures(texts, df), "near-signatures")
     signed = signed.where(F.exists("draws", lambda x: x != 0))  # a text without words is like no other
-    each = signed.select("key", F.posexplode("bands").alias("band", "value"))
-    met = each.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = each.join(met, ["band", "value"], "left_semi").select("key").distinct()
-    texts = materialize(
-        docs.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "near-texts"
-    )
     likeliest = F.max(F.struct("shared", F.col("b").alias("to")))["to"]
     first = candidate_links(signed).groupBy("a").agg(likeliest.alias("b"))
     found = similar_links(materialize(first, "near-candidates"), texts, df)
     found = found.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b")
     roots = components(materialize(found, "near-links")).withColumnRenamed("node", "key")
-    tiles = band_tiles(signed, roots, texts.select("key", F.octet_length("text").alias("size")))
+    tiles = band_tiles(signed, roots, texts.select("key", "size"))
     joined = components(materialize(class_links(tiles, texts, df), "near-links"))
     members = (
         docs.select("doc_id", F.col("key").alias("own"))

@@ -27,6 +27,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``materialize``, with rows dealt to files by ``key``: joins on it move no row of the table again.
+
+    Only a catalog table can be written like that; its entry is dropped at once, its files stay.
+    """
+    spark = df.sparkSession
+    table = f"{name}-{uuid.uuid4().hex}".replace("-", "_")
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(files, key).option("path", shared_path(spark, name)).saveAsTable(table)
+    read = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return read
+
+
 def number_rows(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     """``df`` with ``position``, from 0 by ``order`` within its ``group``, and the group's ``size``.
 
