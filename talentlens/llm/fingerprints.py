@@ -4,7 +4,8 @@ A pointer walks over the characters of a text; at each step a coin that all text
 for the step and the character under the pointer, says whether it moves on. Where two texts have a
 small edit distance, their pointers soon meet again and see the same characters at the same steps,
 so edit distance becomes Hamming distance. The fingerprint keeps what is seen at evenly spaced
-steps.
+steps. Documents whose fingerprints agree on a band of randomly chosen samples are candidates, and
+those whose fingerprints are then found alike share a class.
 """
 
 from __future__ import annotations
@@ -13,17 +14,21 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlens.llm.components import components
+from talentlens.llm.near import band_tiles, chained
 from talentlens.llm.tables import materialize
-from talentlens.llm.words import text_batches
+from talentlens.llm.words import mix, text_batches
 
 #: Most samples of a fingerprint, two hexadecimal digits each; a text of any length has over half.
 SAMPLES = 128
 COINS = 4096
-#: Samples of each band and bands; texts that agree on one are compared.
-BAND_SAMPLES, BANDS = 6, 24
+#: Samples of each band and bands; fingerprints that agree on one are compared. At the least likeness
+#: 99 % of all pairs do.
+BAND_SAMPLES, BANDS = 5, 12
 LIKENESS = 0.8
 
 _COINS = np.random.default_rng(11).integers(0, 2, (COINS, 256)).astype("i8")
@@ -84,10 +89,11 @@ def likeness(one: str, other: str) -> float:
     return float(np.count_nonzero(x[:both] == y[:both]) / max(len(x), len(y), 1))
 
 
-def with_next(docs: DataFrame) -> tuple[DataFrame, int]:
+def with_next(docs: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, int]:
     """``docs`` (doc_id, text) dealt into ranges of ids and sorted, so that each row's next one, by
     descending doc_id, follows it. The last row of a range is followed by a copy (``lent``) of the
-    first row of the next range; after the last row of all comes the first.
+    first row of the next range; after the last row of all comes the first. Rows of ``groups`` (doc_id,
+    key, class_id) stand right before the documents with that id.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(docs.where("doc_id is not null").approxQuantile("doc_id", [k / n for k in range(1, n)], 0.2 / n)))
@@ -108,29 +114,148 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, int]:
         .select(F.lit(None).cast("bigint").alias("doc_id"), "text", F.col("lender").alias("part"), F.lit(1).alias("lent"))
     )
     rows = placed.select("doc_id", "text", "part", F.lit(0).alias("lent")).unionByName(lent)
-    return rows.repartition(n, "part").sortWithinPartitions("part", "lent", F.desc_nulls_last("doc_id"), "text"), n
+    rows = rows.select("*", F.lit(None).cast("binary").alias("key"), F.lit(None).cast("bigint").alias("class_id"))
+    if groups is not None:
+        rows = rows.unionByName(groups.select("*", F.lit(None).cast("string").alias("text"), part.alias("part"), F.lit(0).alias("lent")))
+    order = ["part", "lent", F.desc_nulls_last("doc_id"), F.col("key").isNull(), "text"]
+    return rows.repartition(n, "part").sortWithinPartitions(*order), n
 
 
-def compare_edits(docs: DataFrame, text: str = "text") -> DataFrame:
+def _marks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Levels, samples (one row a fingerprint, zeros after the last) and their numbers."""
+    parts = [m.split(":") for m in column.to_pylist()]
+    samples, size = np.zeros((len(parts), SAMPLES), "u1"), np.zeros(len(parts), "i8")
+    for i, (_, digits) in enumerate(parts):
+        size[i] = len(digits) // 2
+        samples[i, : size[i]] = np.frombuffer(bytes.fromhex(digits), "u1")
+    return np.array([int(level) for level, _ in parts], "i8"), samples, size
+
+
+def likenesses(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """``likeness`` of each fingerprint in ``a`` to each in ``b``."""
+    out = np.zeros((len(a), len(b)))
+    (la, xa, na), (lb, xb, nb) = _marks(a), _marks(b)
+    for i in np.unique(la):
+        for j in np.unique(lb):
+            p, q, top = np.flatnonzero(la == i), np.flatnonzero(lb == j), max(i, j)
+            up, down = 1 << int(top - i), 1 << int(top - j)
+            x, y, n, m = xa[p, ::up], xb[q, ::down], -(-na[p] // up), -(-nb[q] // down)
+            width = min(x.shape[1], y.shape[1])
+            both = np.arange(width) < np.minimum(n[:, None], m)[:, :, None]
+            same = ((x[:, None, :width] == y[None, :, :width]) & both).sum(2)
+            out[np.ix_(p, q)] = same / np.maximum(1, np.maximum(n[:, None], m))
+    return out
+
+
+def _bands(batches):
+    """A row for each band of each fingerprint. One whose text is nearly long enough for the next level has
+    bands of that level, too, where it meets texts that are a little longer."""
+    picks = np.array([np.random.default_rng(k).choice(SAMPLES // 2, BAND_SAMPLES, replace=False) for k in range(BANDS)])
+    for b in batches:
+        level, samples, size = _marks(b.column("fingerprint"))
+        keys, bands, values = [], [], []
+        for up in (0, 1):
+            rows = np.flatnonzero(size >= LIKENESS * SAMPLES) if up else np.arange(len(size))
+            x = np.pad(samples[rows, :: 1 + up], ((0, 0), (0, SAMPLES)))[:, picks].astype("u8")
+            h = (level[rows] + up).astype("u8")[:, None] * np.uint64(BANDS) + np.arange(BANDS, dtype="u8")
+            for k in range(BAND_SAMPLES):
+                h = mix((h ^ x[:, :, k]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k + 1))
+            keys.append(np.repeat(rows, BANDS))
+            bands.append(np.tile(np.arange(BANDS), len(rows)))
+            values.append(h.reshape(-1).view("i8"))
+        yield pa.record_batch(
+            [b.column("key").take(pa.array(np.concatenate(keys))), pa.array(np.concatenate(bands).astype("i4")), pa.array(np.concatenate(values))],
+            ["key", "band", "value"],
+        )
+
+
+def fingerprint_classes(marked: DataFrame, least: float = LIKENESS) -> DataFrame:
+    """``key`` and ``root`` of the fingerprints (key, fingerprint; all different) that are like another one.
+
+    The fingerprints of a band are first compared with its leader, which joins most classes. Then all
+    that are still in different classes are compared, in tiles of bounded size.
+    """
+    each = materialize(marked.select("key", "fingerprint").mapInArrow(_bands, "key binary, band int, value bigint"), "fingerprint-bands")
+    leaders = each.groupBy("band", "value").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    each = materialize(each.join(leaders, ["band", "value"]), "fingerprint-bands")  # few have company
+    mark = lambda key, name: marked.select(F.col("key").alias(key), F.col("fingerprint").alias(name))
+    pairs = each.where("key <> leader").select("key", "leader").distinct().join(mark("key", "one"), "key").join(mark("leader", "other"), "leader")
+
+    def verify(batches):
+        for b in batches:
+            like = [likeness(x, y) >= least for x, y in zip(b.column("one").to_pylist(), b.column("other").to_pylist(), strict=True)]
+            yield pa.record_batch([b.column("key"), b.column("leader")], ["a", "b"]).filter(pa.array(like, pa.bool_()))
+
+    roots = components(materialize(pairs.mapInArrow(verify, "a binary, b binary"), "fingerprint-links")).withColumnRenamed("node", "key")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        held, met = (np.flatnonzero(tile.column(c).to_numpy()) for c in ("held", "met"))
+        marks, root = (tile.column(c).combine_chunks() for c in ("fingerprint", "root"))
+        a, b = chained(likenesses(marks.take(pa.array(held)), marks.take(pa.array(met))) >= least, held, met)
+        return pa.table({"a": root.take(pa.array(a)), "b": root.take(pa.array(b))})
+
+    sizes = marked.select("key", F.length("fingerprint").alias("size"))
+    tiles = band_tiles(each.select("key", "band", "value"), roots, sizes).join(marked.select("key", "fingerprint"), "key")
+    links = tiles.groupBy("band", "value", "tile").applyInArrow(compare, "a binary, b binary").where("a <> b").distinct()
+    joined = components(materialize(links, "fingerprint-links"))
+    whole = roots.select("key", F.col("root").alias("node")).join(joined, "node", "full")
+    return whole.select(F.coalesce("key", "node").alias("key"), F.coalesce("root", "node").alias("root"))
+
+
+def document_groups(docs: DataFrame, text: str = "text", least: float = LIKENESS) -> DataFrame:
+    """Rows that share a class with another one: doc_id, key (of the fingerprint) and class_id, the least doc_id.
+
+    Texts are alike when their fingerprints have ``least`` of all samples in common, or a chain of such texts
+    joins them. Null texts are empty ones, which are all alike.
+    """
+
+    def mark(batches):
+        for b in text_batches(batches, "text", 8_000_000):
+            marks = pa.array(fingerprints(b.column("text").to_pylist()), pa.string())
+            yield pa.record_batch([b.column("doc_id"), marks], ["doc_id", "fingerprint"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    marked = materialize(texts.mapInArrow(mark, "doc_id bigint, fingerprint string"), "fingerprints")
+    key = F.unhex(F.substring(F.md5("fingerprint"), 1, 24))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).withColumn("key", key)
+    distinct = materialize(distinct, "fingerprints")
+    classes = distinct.join(fingerprint_classes(distinct, least), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "doc_id", "n")
+    classes = materialize(classes, "fingerprint-classes")
+    least_id = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("n").alias("rows")).where("rows > 1").drop("rows")
+    grouped = materialize(classes.join(least_id, "root").select("key", "class_id"), "fingerprint-classes")
+    return marked.select("doc_id", key.alias("key")).join(grouped, "key").distinct()
+
+
+def compare_edits(docs: DataFrame, text: str = "text", groups: DataFrame | None = None) -> DataFrame:
     """Fingerprints of each text and of an edited one, whose last third the next document begins.
 
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next (likeness to the edited and to the next text). A null text is empty; rows that share
-    a doc_id follow one another by text; a single row is its own next one.
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
+    near_next (likeness to the edited and to the next text) and class_id. A null text is empty; rows that share
+    a doc_id follow one another by text; a single row is its own next one. Classes come from
+    ``groups`` (see ``document_groups``); a row that has none there is a class of its own.
     """
-    rows, _ = with_next(docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col(text), F.lit("")).alias("text")))
+    rows, _ = with_next(docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col(text), F.lit("")).alias("text")), groups)
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "class_id"]
 
     def work(batches):
-        held = None
+        held, classes = None, {}
         for b in text_batches(batches, "text", 8_000_000):
+            said = b.column("key").is_valid()  # classes come right before the document
+            for i, key, group in zip(*(b.column(c).filter(said).to_pylist() for c in ("doc_id", "key", "class_id")), strict=True):
+                classes[i, key] = group
+            b = b.filter(pc.invert(said))
             if held is not None:
                 b = pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0]
+            if not b.num_rows:
+                continue
             held = b.slice(b.num_rows - 1, 1)
             texts = b.column("text").to_pylist()
             own = np.flatnonzero(b.column("lent").to_numpy()[:-1] == 0).tolist()
             edited = [texts[i][: len(texts[i]) - len(texts[i]) // 3] + texts[i + 1][: len(texts[i]) // 3] for i in own]
             marks = fingerprints(texts + edited)
             first, last = marks[: len(texts)], marks[len(texts) :]
+            ids = b.column("doc_id").to_pylist()
+            keys = [(ids[i], hashlib.md5(first[i].encode()).digest()[:12]) for i in own]
             yield pa.record_batch(
                 [
                     b.column("doc_id").take(pa.array(own, pa.int64())),
@@ -140,57 +265,21 @@ def compare_edits(docs: DataFrame, text: str = "text") -> DataFrame:
                     pa.array(last, pa.string()),
                     pa.array([likeness(first[i], e) for i, e in zip(own, last, strict=True)], pa.float64()),
                     pa.array([likeness(first[i], first[i + 1]) for i in own], pa.float64()),
+                    pa.array([classes.get(k, k[0]) for k in keys], pa.int64()),
                 ],
-                ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+                names,
             )
+            done = set(keys)  # the last document and what follows it are still to come
+            classes = {k: v for k, v in classes.items() if k[0] == ids[-1] or k not in done}
 
-    return rows.select("doc_id", "text", "lent").mapInArrow(
+    return rows.select("doc_id", "text", "lent", "key", "class_id").mapInArrow(
         work,
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
+        "near_edited double, near_next double, class_id bigint",
     )
 
 
-def similar_documents(marked: DataFrame, least: float = LIKENESS) -> DataFrame:
-    """Links (doc_id, leader_id, likeness) between fingerprints (doc_id, fingerprint) alike enough.
-
-    Bands of randomly chosen samples bring candidates together. Those of a band are compared with
-    one leader, the least doc_id, so a large group gives as many links as it has members.
-    """
-    picks = [np.random.default_rng(k).choice(SAMPLES // 2, BAND_SAMPLES, replace=False) for k in range(BANDS)]
-
-    def bands(batches):
-        for b in batches:
-            keys = []
-            for mark in b.column("fingerprint").to_pylist():
-                level, samples = int(mark.split(":")[0]), np.frombuffer(bytes.fromhex(mark.split(":")[1]), "u1")
-                own = []
-                for up in (0, 1):  # a slightly longer text may have half as many samples
-                    x = np.zeros(SAMPLES, "u1")
-                    x[: len(samples[:: 1 + up])] = samples[:: 1 + up]
-                    own += [f"{k}/{level + up}/{x[pick].tobytes().hex()}" for k, pick in enumerate(picks)]
-                keys.append(own)
-            yield pa.record_batch([*b.columns, pa.array(keys, pa.list_(pa.string()))], ["doc_id", "fingerprint", "bands"])
-
-    banded = marked.select(F.col("doc_id").cast("bigint").alias("doc_id"), "fingerprint").mapInArrow(
-        bands, "doc_id bigint, fingerprint string, bands array<string>"
-    )
-    each = materialize(banded.select("doc_id", "fingerprint", F.explode("bands").alias("band")), "fingerprint-bands")
-    leaders = each.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("leader"), F.count("*").alias("n"))
-    pairs = (
-        each.join(leaders.where("n > 1"), "band").where("doc_id <> leader.doc_id")
-        .select("doc_id", "fingerprint", F.col("leader.doc_id").alias("leader_id"), F.col("leader.fingerprint").alias("other"))
-        .dropDuplicates(["doc_id", "leader_id"])
-    )
-
-    def verify(batches):
-        for b in batches:
-            like = pa.array([likeness(x.as_py(), y.as_py()) for x, y in zip(b.column(1), b.column(3), strict=True)], pa.float64())
-            yield pa.record_batch([b.column(0), b.column(2), like], ["doc_id", "leader_id", "likeness"])
-
-    return pairs.mapInArrow(verify, "doc_id bigint, leader_id bigint, likeness double").where(F.col("likeness") >= least)
-
-
 def document_fingerprints(spark, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return compare_edits(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Fingerprints of all documents and of their edited texts, and classes of documents that are alike."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return compare_edits(docs, groups=document_groups(docs))

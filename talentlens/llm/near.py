@@ -297,15 +297,14 @@ def similar_texts(texts: pa.Array, held: np.ndarray, met: np.ndarray, df: np.nda
     return (both > 0) & (both >= (SIMILARITY - ROUNDING) * union)
 
 
-def band_tiles(signed: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Where texts of a band meet that are in different classes: ``key``, ``root``, ``band``,
+def band_tiles(each: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Where texts of a band (``each``: key, band, value) meet that are in different classes: ``key``, ``root``, ``band``,
     ``value``, ``tile`` and whether the text is ``held`` there, ``met`` there, or both.
 
     All texts of a band meet all that are outside its largest class. Both sides are dealt to tiles
     of bounded size, so a band of any size is compared in parallel and no pair is ever a row.
     """
-    each = signed.select("key", F.posexplode("bands").alias("band", "value")).join(roots, "key", "left")
-    each = each.join(sizes, "key").withColumn("root", F.coalesce("root", "key"))
+    each = each.join(roots, "key", "left").join(sizes, "key").withColumn("root", F.coalesce("root", "key"))
     classes = each.groupBy("band", "value", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     most = F.max(F.struct("n", "size", "root"))
     parts = lambda n, size: F.ceil(F.greatest(n / TILE, size / TILE_BYTES)).cast("int")
@@ -332,6 +331,23 @@ def band_tiles(signed: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFra
     )
 
 
+def chained(alike: np.ndarray, held: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what ``alike`` (held by met) joins, but a link a text at most.
+
+    Every text gets the first held one that a chain of links leads to.
+    """
+    none = len(held)
+    up = np.arange(none)
+    while True:
+        down = np.where(alike, up[:, None], none).min(0, initial=none)
+        new = np.minimum(up, np.where(alike, down, none).min(1, initial=none))
+        if (new == up).all():
+            break
+        up = new
+    linked = down < none
+    return np.r_[held, met[linked]], np.r_[held[up], held[down[linked]]]
+
+
 def class_links(tiles: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFrame:
     """Classes that near duplicates in ``tiles`` join, as links (a, b) of their roots."""
     shared = texts.sparkSession.sparkContext.broadcast(df)
@@ -340,18 +356,8 @@ def class_links(tiles: DataFrame, texts: DataFrame, df: np.ndarray) -> DataFrame
         flag = lambda c: np.flatnonzero(tile.column(c).to_numpy())
         held, met = flag("held"), flag("met")
         alike = similar_texts(tile.column("text").combine_chunks(), held, met, shared.value)
-        # Every text gets the first held one that a chain of links leads to: a link a text at most.
-        none = len(held)
-        up = np.arange(none)
-        while True:
-            down = np.where(alike, up[:, None], none).min(0, initial=none)
-            new = np.minimum(up, np.where(alike, down, none).min(1, initial=none))
-            if (new == up).all():
-                break
-            up = new
-        linked = down < none
         root = tile.column("root").combine_chunks()
-        a, b = np.r_[held, met[linked]], np.r_[held[up], held[down[linked]]]
+        a, b = chained(alike, held, met)
         return pa.table({"a": root.take(pa.array(a)), "b": root.take(pa.array(b))})
 
     found = tiles.join(texts.select("key", "text"), "key").groupBy("band", "value", "tile")
@@ -403,7 +409,8 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     found = similar_links(materialize(first, "near-candidates"), texts, df)
     found = found.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b")
     roots = components(materialize(found, "near-links")).withColumnRenamed("node", "key")
-    tiles = band_tiles(signed, roots, texts.select("key", "size"))
+    each = signed.select("key", F.posexplode("bands").alias("band", "value"))
+    tiles = band_tiles(each, roots, texts.select("key", "size"))
     joined = components(materialize(class_links(tiles, texts, df), "near-links"))
     members = (
         docs.select("doc_id", F.col("key").alias("own"))

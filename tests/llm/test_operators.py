@@ -177,9 +177,38 @@ def test_fingerprints(spark, empty):
             assert 0.5 < r.near_edited < 0.85 and r.near_next < 0.2
     one, other = fingerprints.fingerprints([texts[3], texts[3][:700] + "inserted" + texts[3][700:]])
     assert fingerprints.likeness(one, other) > 0.9
-    marked = spark.createDataFrame([(1, one), (2, other), (3, fingerprints.fingerprints([texts[5]])[0])], "doc_id long, fingerprint string")
-    assert [(r.doc_id, r.leader_id) for r in fingerprints.similar_documents(marked).collect()] == [(2, 1)]
-    assert fingerprints.compare_edits(empty).count() == 0
+    assert fingerprints.compare_edits(empty, groups=fingerprints.document_groups(empty)).count() == 0
+
+
+def test_classes_of_fingerprints_against_all_pairs(spark, monkeypatch):
+    """Versions of a few texts, some just alike; links of a chain count, and copies, nulls and repeated ids."""
+    monkeypatch.setattr(near, "TILE", 16)
+    draw, texts = random.Random(8), []
+    for i in range(240):
+        chars = list(_text(i % 6, 300 + 40 * (i % 6)))
+        for k in draw.sample(range(len(chars)), draw.choice([0, 2, 10, 30])):
+            chars[k] = draw.choice(["", "x", chars[k] + "é"])
+        texts.append("".join(chars) + " more" * draw.choice([0, 0, 20]))
+    texts += [_text(i, 200) for i in range(10, 60)] + ["", None, texts[0]]
+    docs = spark.createDataFrame([*enumerate(texts), (0, "another text " * 9), (None, texts[1])], "doc_id long, text string")
+    rows = fingerprints.compare_edits(docs, groups=fingerprints.document_groups(docs)).collect()
+    assert len(rows) == len(texts) + 2
+    marks = pa.array([r.fingerprint for r in rows])
+    alike = fingerprints.likenesses(marks, marks)
+    for a, b in [(draw.randrange(len(rows)), draw.randrange(len(rows))) for _ in range(3000)]:
+        if rows[a].fingerprint != rows[b].fingerprint:
+            assert math.isclose(alike[a, b], fingerprints.likeness(rows[a].fingerprint, rows[b].fingerprint))
+    links = [(a, b) for a in range(len(rows)) for b in range(a) if alike[a, b] >= 0.8 or rows[a].fingerprint == rows[b].fingerprint]
+    found = sum(rows[a].class_id == rows[b].class_id for a, b in links)
+    assert len(links) > 1000 and found >= 0.99 * len(links)
+    root = list(range(len(rows)))
+    for a, b in links:
+        one, other = root[a], root[b]
+        root = [one if r == other else r for r in root]
+    own = {}
+    for r, k in zip(rows, root, strict=True):
+        own.setdefault(r.class_id, set()).add(k)
+    assert all(len(k) == 1 for i, k in own.items() if i != 0)  # none is joined to what it isn't like
 
 
 def test_mixing_meets_weights_and_repetition(spark, empty):
