@@ -16,6 +16,7 @@ REFERENCE = r'"\$result"\s*:\s*"([^"]+)"'
 _TYPES = {
     "string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None),
 }
+_HALVES = re.compile("[\ud800-\udfff]")
 _NUMBER, _SCHEMA = (int, float), (dict, bool)
 #: Keywords of JSON Schema that are checked, with the types of their values.
 _KEYWORDS = {
@@ -144,8 +145,22 @@ def schema_errors(value, schema, at: str = "", root: dict | None = None) -> list
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys and no spaces, so that equal values are equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces; half a surrogate pair stays escaped. Infinite numbers and NaN raise ValueError."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _HALVES.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def read_arguments(text: str | None, schema: dict | None) -> tuple[object, list[str]]:
+    """The arguments of a call and where they break ``schema``. What is no JSON, or is nested too
+    deeply to be checked, stays text."""
+    try:
+        arguments = json.loads(text or "{}")
+        canonical([[arguments]])  # as deep as it will be written
+        return arguments, [] if schema is None else schema_errors(arguments, schema)
+    except RecursionError:
+        return text, ["arguments: nested too deeply"]
+    except ValueError:
+        return text, ["arguments: not JSON"]
 
 
 def _levels(calls: DataFrame) -> DataFrame:
@@ -226,13 +241,9 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
         for b in batches:
             status, errors, records = [], [], []
             for call, name, text, result, known in zip(*(b.column(i).to_pylist() for i in range(4, 9)), strict=True):
-                try:
-                    arguments, wrong = json.loads(text or "{}"), []
-                except ValueError:
-                    arguments, wrong = text, ["arguments: not JSON"]
+                arguments, wrong = read_arguments(text, None if unread.get(name) else schemas.get(name))
                 skipped = not wrong and unread.get(name)
-                if name in tools and not wrong:
-                    wrong = skipped or schema_errors(arguments, schemas[name])
+                wrong = skipped or [_HALVES.sub("?", w) for w in wrong]
                 found = known or (
                     "unknown_tool" if name not in tools else "unsupported_schema" if skipped
                     else "invalid" if wrong else "no_result" if result is None else "ok"

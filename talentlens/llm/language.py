@@ -219,7 +219,7 @@ def count_words(rows: DataFrame) -> DataFrame:
     common = common_words(rows)
 
     def count(batches):
-        for b in text_batches(batches, "text", 24_000_000):
+        for b in text_batches(batches, "text", 12_000_000):
             t = Tokens(b.column("text"))
             learn = b.column("train").to_numpy(zero_copy_only=False)[t.doc]
             pair, n = np.unique(t.of[learn] << 16 | t.context[learn], return_counts=True)
@@ -302,7 +302,7 @@ def count_tables(words: DataFrame, speller: Speller, house: House | None = None)
 
     def count(batches):
         total = np.zeros((4, CONTEXTS + 1))
-        for b in batches:
+        for b in text_batches(batches, "contexts", 1_000_000):
             if shared.value[1] is None:
                 (context, many), (c, _) = _unpack(b.column("contexts"), "u2"), _unpack(b.column("counts"), "i8")
                 t, above, n = np.ones(len(c)), many > 0, many
@@ -329,7 +329,7 @@ def serve(words: DataFrame, speller: Speller, house: House) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast((speller, house))
 
     def run(batches):
-        for b in batches:
+        for b in text_batches(batches, "contexts", 1_000_000):
             context, c, many, t, p, _ = _seated(b, *shared.value)
             edges = np.r_[0, np.cumsum(many)]
             left = np.maximum(c - shared.value[1].discount * t, 0).astype("f4")
@@ -347,7 +347,7 @@ def list_tokens(rows: DataFrame) -> DataFrame:
     each of its tokens. The row of the end lists the texts themselves: ``ids`` and ``marks``."""
 
     def run(batches):
-        for whole in text_batches(batches, "text", 24_000_000):
+        for whole in text_batches(batches, "text", 12_000_000):
             for b in (whole.slice(i, 1 << 16) for i in range(0, whole.num_rows, 1 << 16)):
                 t = Tokens(b.column("text"))
                 order = np.sort(t.of << 32 | np.arange(len(t.of))) & 0xFFFFFFFF

@@ -339,6 +339,21 @@ def test_tool_calls(spark):
     assert chat.link_tool_calls(spark.createDataFrame([], kind), tools).count() == 0
 
 
+def test_odd_arguments_end_no_job(spark):
+    """Half a surrogate pair, deep nesting, and numbers that JSON lacks; all are made up."""
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    deep = "[" * 100_000 + "]" * 100_000
+    texts = ['{"a":"\\ud83d"}', '{"\\ud83d":1}', f'{{"a":{deep}}}', '{"a":' + "[" * 985 + "]" * 985 + "}", '{"a":NaN}', '{"a":1e999}', '{"a":"\\ud83d\\ude42"}', None, ""]
+    rows = [(1, i, "assistant", None, [(str(i), "f", t)], None) for i, t in enumerate(texts)]
+    tools = {"f": {"properties": {"a": {"type": "string"}}, "additionalProperties": False}}
+    got = {r.turn: r for r in chat.link_tool_calls(spark.createDataFrame(rows, kind), tools).collect()}
+    assert [got[i].status for i in range(9)] == ["no_result"] + ["invalid"] * 5 + ["no_result"] * 3
+    assert json.loads(got[0].record)["arguments"] == {"a": "\ud83d"} and '"🙂"' in got[6].record
+    for r in got.values():
+        json.loads(r.record, parse_constant=lambda name: pytest.fail(name)) if r.turn not in (2, 3) else None
+    assert got[2].errors == ["arguments: nested too deeply"] and got[4].errors == ["arguments: not JSON"]
+
+
 def test_every_tool_result_has_a_row(spark):
     """Results without an id, of no call, and after a call's first one; all are made up."""
     kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
