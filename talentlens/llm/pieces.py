@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from talentlens.llm.words import text_batches
+
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 RAISED = "²³¹⁰-₟"
@@ -144,6 +146,11 @@ class PieceCoder:
         # The mark that the model puts before a text is not part of what it decodes.
         return ids, back[1:] if marked[0] == SPACE and back[:1] == " " else back
 
+    def forget(self) -> None:
+        """Free what was kept for reuse; Spark's Python workers outlive their tasks."""
+        self._chunks.clear()
+        self._fits.clear()
+
     def encode(self, text: str | None) -> np.ndarray:
         ids = self.code(text)[0]
         return np.array(ids.split(",") if ids else [], "int32")
@@ -196,7 +203,7 @@ def encode_documents(
 
     def run(batches):
         coder = _coder(model)
-        for b in batches:
+        for b in text_batches(batches, "text_to_encode"):
             ids, back = [], []
             for t in b.column(len(kept)):
                 i, d = coder.code(t.as_py())
@@ -204,9 +211,10 @@ def encode_documents(
                 back.append(d if decoded else None)
             new = [pa.array(ids, pa.list_(pa.int32()))] + [pa.array(back, pa.string())] * decoded
             yield pa.record_batch([*b.columns[: len(kept)], *new], [*kept, "ids", "decoded"][: len(kept) + 1 + decoded])
+        coder.forget()
 
     new = [StructField("ids", ArrayType(IntegerType()))] + [StructField("decoded", StringType())] * decoded
-    rows = docs.select(*kept, F.col(text).alias("text"))
+    rows = docs.select(*kept, F.col(text).alias("text_to_encode"))
     return rows.mapInArrow(run, StructType([*rows.schema.fields[: len(kept)], *new]))
 
 
