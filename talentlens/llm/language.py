@@ -233,9 +233,9 @@ def count_words(rows: DataFrame) -> DataFrame:
             key, word = pa.array(t.key.view("i8")).take(own), t.spelled().take(own)
             yield _listed(key, pa.array((row % (SLICES + 1)).astype("i4")), word, back[: len(pair)] << 16 | pair & 65535, n)
 
-    merged = materialize(_merge(rows.select("text", "train").mapInArrow(count, WORDS)), "language-counts")
+    merged = materialize(_merge(rows.select("text", "train").mapInArrow(count, WORDS)), "language-counts", "zstd")
     sliced = merged.where("slice > 0").withColumn("slice", F.lit(0))
-    return merged.where("slice = 0").unionByName(materialize(_merge(sliced), "language-counts"))
+    return merged.where("slice = 0").unionByName(materialize(_merge(sliced), "language-counts", "zstd"))
 
 
 def learn_speller(vocabulary: DataFrame) -> Speller:
@@ -461,7 +461,7 @@ def score_texts(docs: DataFrame, text: str = "text", held_out: Column | None = N
     house = count_tables(words, speller)
     tokens, types = float(house.customers[:-1].sum()), float(house.tables[-1])
     house = count_tables(words, speller, house)
-    served = materialize(serve(words, speller, house), "language-words")
+    served = materialize(serve(words, speller, house), "language-words", "zstd")
     scored = add_up(served, list_tokens(rows), house)
     return scored.select(
         "doc_id", "held_out", F.col("n").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
