@@ -58,7 +58,9 @@ class PieceCoder:
         mixed = re.compile(f"[^{SPACE}]{SPACE}|{LETTER}{OTHER}|{OTHER}{LETTER}")
         self._apart = not any(mixed.search(p) for p in self._ids)
         self._fits: dict[tuple[str | None, str], bool] = {}
-        self._names = {piece: str(i) for piece, i in self._ids.items()}
+        unknown = m.unk_id()
+        self._parts = {i: piece.replace(SPACE, " ").encode() for piece, i in self._ids.items()}
+        self._parts |= {i: bytes([b]) for b, i in self._bytes.items()} | {unknown: m.decode([unknown]).encode()}
         self._chunks = _Chunks(self)
 
     def merged(self, text: str) -> list[str]:
@@ -117,19 +119,20 @@ class PieceCoder:
         return out
 
     def chunk(self, text: str) -> tuple[str, str]:
-        """Ids, joined by commas, and decoded text of a part of a normalised text."""
-        pieces = self.split(text)
-        try:
-            return ",".join([self._names[p] for p in pieces]), text.replace(SPACE, " ")
-        except KeyError:
-            pass
-        if self._bytes:  # characters without a piece are their bytes
-            ids = [self._names.get(p) or ",".join(str(self._bytes[b]) for b in p.encode()) for p in pieces]
-            return ",".join(ids), text.replace(SPACE, " ")
-        unknown = self._model.unk_id()
-        ids = [self._names.get(p, str(unknown)) for p in pieces]
-        back = [p if p in self._names else self._model.decode([unknown]) for p in pieces]
-        return ",".join(ids), "".join(back).replace(SPACE, " ")
+        """Ids, joined by commas, of a part of a normalised text, and the text that they decode to."""
+        ids = []
+        for piece in self.split(text):
+            known = self._ids.get(piece)
+            if known is not None:
+                ids.append(known)
+            elif self._bytes:  # a character without a piece is its bytes
+                ids += [self._bytes[b] for b in piece.encode()]
+            else:
+                ids.append(self._model.unk_id())
+        return ",".join(map(str, ids)), self._joined(ids)
+
+    def _joined(self, ids) -> str:
+        return b"".join([self._parts.get(i, b"") for i in ids]).decode(errors="replace")
 
     def code(self, text: str | None) -> tuple[str, str]:
         """Ids of ``text``, joined by commas, and the text that they decode to."""
@@ -156,12 +159,8 @@ class PieceCoder:
         return np.array(ids.split(",") if ids else [], "int32")
 
     def decode(self, ids) -> str:
-        """The text of a sequence of ids; bytes that form no character become U+FFFD."""
-        raw = {i: b for b, i in self._bytes.items()}
-        out = bytearray()
-        for i in map(int, ids):
-            out += bytes([raw[i]]) if i in raw else self._model.id_to_piece(i).encode()
-        text = out.decode(errors="replace").replace(SPACE, " ")
+        """The text of a sequence of ids; bytes that form no character become U+FFFD, control ids nothing."""
+        text = self._joined(map(int, ids))
         return text[1:] if text[:1] == " " else text
 
 
