@@ -13,6 +13,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from talentlens.llm.tables import materialize, shared_path
 
@@ -21,6 +22,8 @@ SEPARATOR = BREAK * 2
 #: Payloads shorter than this are always stored in full.
 LEAST_REVISIT = 0
 CAPTURED = "2024-01-01T00:00:00Z"
+#: Captures of an index that one task merges.
+MERGED_ROWS = 200_000
 
 
 def url_key(url: Column) -> Column:
@@ -33,8 +36,11 @@ def url_key(url: Column) -> Column:
 
 
 def digest(payload: Column) -> Column:
-    """SHA-1 in hexadecimal; records carry it in base 32."""
-    return F.sha1(F.encode(payload, "UTF-8"))
+    """SHA-1 of a text's UTF-8 bytes in base 32, the form that web archives use."""
+    sha = F.sha1(F.encode(payload, "UTF-8"))
+    # Ten hexadecimal digits are eight in base 32, which ``conv`` writes as 0-9 and A-V.
+    digits = [F.lpad(F.conv(F.substring(sha, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED) -> None:
@@ -42,7 +48,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED) -> Non
 
     Of records with equal payloads the one with the least page_id is a response; the others are
     revisits that name it and have no payload. Of repeated rows with that page_id one is the response.
-    A null html is an empty payload; rows without an id come after all others.
+    A null html is an empty payload; rows without an id come after all others. A file is one gzip
+    member, to be read from its start.
     """
     rows = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
@@ -69,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED) -> Non
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(captured)),
         line("WARC-Target-URI", uri),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1-hex:"), F.col("sha"))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha"))),
         line("WARC-Payload-Length", size),
         F.when(full, F.lit("")).otherwise(
             line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("original").cast("string"), F.lit("")), F.lit(">")))
@@ -84,21 +91,34 @@ def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED) -> Non
 
 
 def cut_records(pieces):
-    """(head fields, payload) of each record in a stream of what stood between two separators."""
-    held = b""
+    """(head fields, payload) of each record in a stream of what stood between two separators.
+
+    Once a head is read, pieces are only collected until the stated length is there.
+    """
+    separator = SEPARATOR.encode()
+    parts, size, fields, start, need = [], 0, None, 0, 0
     for piece in pieces:
-        held += piece + SEPARATOR.encode()
+        parts += [piece, separator]
+        size += len(piece) + len(separator)
+        if size < need:
+            continue
+        held, at = b"".join(parts), 0
         while True:
-            begin = held.find(b"WARC/")
-            end = held.find(SEPARATOR.encode(), begin)
-            if begin < 0 or end < 0:
-                break
-            fields = dict(x.split(": ", 1) for x in held[begin:end].decode().split(BREAK)[1:] if ": " in x)
-            payload = end + 4 + int(fields["Content-Length"])
-            if len(held) < payload + 4:
+            if fields is None:
+                begin = held.find(b"WARC/", at)
+                end = held.find(separator, begin)
+                if begin < 0 or end < 0:
+                    break
+                fields = dict(x.split(": ", 1) for x in held[begin:end].decode().split(BREAK)[1:] if ": " in x)
+                start = end + len(separator)
+                need = start + int(fields["Content-Length"]) + len(separator)
+            if len(held) < need:
                 break
-            yield fields, held[end + 4 : payload]
-            held = held[payload + 4 :]
+            yield fields, held[start : need - len(separator)]
+            fields, at, need = None, need, 0
+        parts, size = [held[at:]], len(held) - at
+        if fields is not None:
+            start, need = start - at, need - at
 
 
 def read_archives(spark, path: str) -> DataFrame:
@@ -116,14 +136,14 @@ def read_archives(spark, path: str) -> DataFrame:
 
         size = 0
         for f, payload in cut_records(x.as_py().encode() for b in batches for x in b.column(0)):
-            sha = f["WARC-Payload-Digest"].removeprefix("sha1-hex:")
-            if f["WARC-Type"] == "response" and hashlib.sha1(payload).hexdigest() != sha:
+            sha = f["WARC-Payload-Digest"].removeprefix("sha1:")
+            if f["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != sha:
                 raise ValueError(f"damaged record {f['WARC-Record-ID']}")
             rows.append({
                 "page_id": number(f["WARC-Record-ID"]), "url": f["WARC-Target-URI"], "captured": f["WARC-Date"],
                 "record_type": f["WARC-Type"], "refers_to": number(f.get("WARC-Refers-To")),
                 "payload_bytes": int(f["WARC-Payload-Length"]),
-                "payload_digest": base64.b32encode(bytes.fromhex(sha)).decode(), "payload": payload.decode(),
+                "payload_digest": sha, "payload": payload.decode(),
             })
             size += len(payload)
             if size > 8_000_000 or len(rows) >= 5000:
@@ -177,57 +197,44 @@ class LoserTree:
             self._play(run)
 
 
-def merge_indexes(captures: DataFrame) -> DataFrame:
+def merge_indexes(captures: DataFrame, rows: int = MERGED_ROWS) -> DataFrame:
     """``captures`` in the order of URL key, capture time and page_id, over all partitions.
 
-    What a task has read is a run that it sorts by itself. Runs are dealt into ranges of the whole
-    key, so one site may fill many, and each range merges its runs with a loser tree. Adds
-    ``url_key``. Only index columns should come here, not payloads.
+    What a task has read is a run, which it sorts by itself and writes to the shared folder. Ranges
+    of the whole key, of about ``rows`` captures each, then merge their parts of all runs with a
+    loser tree. One site may fill many ranges, and so may repeated captures. Adds ``url_key``; rows
+    without a page_id come after others of their time. Only index columns should come here, not
+    payloads.
     """
+    order = ["url_key", "captured", F.asc_nulls_last("page_id")]
     keyed = captures.withColumn("url_key", url_key(F.col("url")))
-    keyed = keyed.select("url_key", "captured", "page_id", *[c for c in captures.columns if c not in ("captured", "page_id")])
-    runs = keyed.sortWithinPartitions("url_key", "captured", "page_id").select("*", F.spark_partition_id().alias("run"))
-    dealt = runs.repartitionByRange("url_key", "captured", "page_id", "record_type")
-    names = keyed.columns
+    keyed = keyed.select("url_key", "captured", "page_id", *[c for c in captures.columns if c not in ("url_key", "captured", "page_id")])
+    runs = keyed.sortWithinPartitions(*order).withColumn("place_in_runs", F.monotonically_increasing_id())
+    runs = materialize(runs, "capture-runs")
+    ranges = max(int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // rows))
+    dealt = runs.repartitionByRange(ranges, *order, "place_in_runs").sortWithinPartitions("place_in_runs")
+    index = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in keyed.schema.fields])
 
     def merge(batches):
-        runs: dict[int, list] = {}
-        for b in batches:
-            columns = [b.column(c).to_pylist() for c in names]
-            for run, key, when, page, *rest in zip(b.column("run").to_pylist(), *columns, strict=True):
-                runs.setdefault(run, []).append(((key, when, page is None, page or 0), (key, when, page, *rest)))
-        # Blocks of a run may arrive in any order; sorting what is nearly in order costs little.
-        ordered = [sorted(runs[r], key=lambda x: x[0]) for r in sorted(runs)]
-        merged = [row for _, row in LoserTree([[(k, _Row(v)) for k, v in r] for r in ordered])]
-        for lo in range(0, len(merged), 10_000):
-            part = [r.values for r in merged[lo : lo + 10_000]]
-            yield pa.record_batch(
-                [pa.array(c, kinds[i]) for i, c in enumerate(zip(*part, strict=True))], names
-            )
-
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    kinds = [to_arrow_type(f.dataType) for f in keyed.schema.fields]
-    return dealt.mapInArrow(merge, keyed.schema)
-
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        key, when, page, place = (table.column(c).to_pylist() for c in ("url_key", "captured", "page_id", "place_in_runs"))
+        runs: dict[int, list] = {}  # of keys, in order, each with its row's number
+        for row, (k, w, p, at) in enumerate(zip(key, when, page, place, strict=True)):
+            runs.setdefault(at >> 33, []).append((k, w is not None, w or "", p is None, p or 0, row))
+        merged = table.take(pa.array([k[-1] for k in LoserTree([*runs.values()])], pa.int64()))
+        merged = merged.select(index.names).cast(index)
+        yield from merged.combine_chunks().to_batches(10_000)
 
-class _Row:
-    """A row that takes no part in comparisons."""
-
-    __slots__ = ("values",)
-
-    def __init__(self, values: tuple):
-        self.values = values
-
-    def __lt__(self, other) -> bool:
-        return False
-
-    def __eq__(self, other) -> bool:
-        return True
+    return dealt.mapInArrow(merge, keyed.schema)
 
 
 def capture_history(spark, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list their captures in the order of the index."""
     path = shared_path(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    return merge_indexes(read_archives(spark, path).drop("payload"))
+    history = merge_indexes(read_archives(spark, path).drop("payload"))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return history.select(*first, *[c for c in history.columns if c not in first])
