@@ -9,11 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StructField, StructType
 
 from talentlens.llm.words import MARKS, SPACES, Words, mix, text_batches
 
@@ -22,6 +21,8 @@ BUCKETS = 1 << 18
 FIT_ROWS = 10_000
 #: Least probability of the top grade for a text to be kept.
 KEEP = 0.5
+#: A feature as it leaves a task.
+FEATURE = np.dtype([("bucket", "<i4"), ("value", "<f4")])
 #: Step size of the weights. It is the same for all, so words of many texts learn before rare ones.
 RATE = 3.0
 
@@ -69,24 +70,33 @@ class Grader:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty: float = 1e-4) -> Grader:
-    """Fit by gradient steps on the log likelihood, some 500 rows a step; with no rows all texts get even odds for each step."""
+def pack_features(texts: pa.Array) -> list[bytes]:
+    """The features of each text, one for each bucket: 2 MB for the longest of texts."""
+    doc, bucket, value = text_features(texts)
+    cell, back = np.unique(doc * BUCKETS + bucket, return_inverse=True)
+    packed = np.zeros(len(cell), FEATURE)
+    packed["bucket"], packed["value"] = cell % BUCKETS, np.bincount(back, value, len(cell))
+    edges = np.searchsorted(cell, np.arange(len(texts) + 1) * BUCKETS)
+    return [packed[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+
+def fit_grader(features: list[bytes], grades: np.ndarray, steps: int = 1000, penalty: float = 1e-4) -> Grader:
+    """Fit to packed features by gradient steps on the log likelihood, some 500 rows a step.
+
+    With no rows all texts get even odds for each step.
+    """
     top = max(1, int(grades.max())) if len(grades) else 1
     share = [(np.sum(grades > j) + 0.5) / (len(grades) + 1) for j in range(top)]
     cuts = np.log(1 / np.array(share) - 1)
     weights = np.zeros(BUCKETS)
     if not len(grades):
         return Grader(weights, cuts)
-    # A few texts at a time, so that only their features stay in memory, in half the usual size.
-    parts = []
-    for lo in range(0, len(texts), 250):
-        doc, bucket, value = text_features(texts[lo : lo + 250])
-        order = np.argsort(doc, kind="stable")
-        parts.append(((doc[order] + lo).astype("i4"), bucket[order].astype("i4"), value[order].astype("f4")))
-    doc, bucket, value = (np.concatenate(x) for x in zip(*parts, strict=True))
+    size = np.array([len(f) for f in features]) // FEATURE.itemsize
+    packed = np.frombuffer(b"".join(features), FEATURE)
+    bucket, value = packed["bucket"], packed["value"]
     cut_seen = np.full(top, 1e-6)
     n, draw = len(grades), np.random.default_rng(7)
-    first = np.searchsorted(doc, np.arange(n + 1))
+    first = np.r_[0, np.cumsum(size)]
     parts = max(1, n // 500)
     for step in range(steps):
         if step % parts == 0:
@@ -113,22 +123,34 @@ def fit_grader(texts: pa.Array, grades: np.ndarray, steps: int = 1000, penalty:
     return Grader(weights, cuts)
 
 
-def labelled_sample(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> pd.DataFrame:
-    """``text`` and ``grade`` of the ``rows`` rated ids with the least hash, by id.
+def labelled_sample(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """``doc_id``, ``grade`` and ``text`` of the ``rows`` rated ids with the least hash.
 
-    Each id gives one text, the least of its rows, so an id of many rows weighs no more than others.
+    Each id gives one row: the least of its texts, so an id of many rows weighs no more than others,
+    and the least of its grades where ratings differ.
     """
-    chosen = grades.where("grade is not null and doc_id is not null").dropDuplicates(["doc_id"])
+    rated = grades.where("grade is not null and doc_id is not null")
+    chosen = rated.groupBy("doc_id").agg(F.min(F.col("grade").cast("int")).alias("grade"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    single = picked.groupBy("doc_id", F.col("grade").cast("int").alias("grade")).agg(F.min("text").alias("text"))
-    return single.toPandas().sort_values("doc_id", ignore_index=True)[["text", "grade"]]  # at most ``rows`` rows
+    return picked.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
 
 def train_grader(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> Grader:
-    """A grader from the ratings ``grades`` (doc_id, grade from 0) of ``docs``."""
+    """A grader from the ratings ``grades`` (doc_id, grade from 0) of ``docs``.
+
+    Tasks make the features; only these come to the driver, of at most ``rows`` texts.
+    """
+
+    def pack(batches):
+        for b in text_batches(batches, "text", 1_000_000):
+            yield pa.record_batch([b.column("doc_id"), b.column("grade"), pa.array(pack_features(b.column("text")), pa.binary())], names)
+
+    names = ["doc_id", "grade", "features"]
     sample = labelled_sample(docs, grades, rows)
-    return fit_grader(pa.array(sample["text"], pa.large_string()), sample["grade"].to_numpy("i8"))
+    kind = StructType([*sample.schema.fields[:2], StructField("features", BinaryType())])
+    got = sample.mapInArrow(pack, kind).toPandas().sort_values("doc_id")
+    return fit_grader([bytes(f) for f in got["features"]], got["grade"].to_numpy("i8"))
 
 
 def grade_texts(docs: DataFrame, grader: Grader, keep: float = KEEP) -> DataFrame:

@@ -5,12 +5,14 @@ Texts, credentials, calls and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import heapq
 import json
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -253,6 +255,41 @@ def test_archives_round_trip(spark, tmp_path):
     assert keys == sorted(keys) and keys[0] == "org,b0)/0"
 
 
+def test_archive_digests_are_those_of_the_standard(spark):
+    texts = ["", "a", "é🙂" * 50, "x" * 1000]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", warc.digest(warc.F.col("t")).alias("d")).collect()
+    assert all(r.d == base64.b32encode(hashlib.sha1(r.t.encode()).digest()).decode() for r in rows)
+
+
+def test_records_are_cut_in_one_pass():
+    """A payload with 200,000 blank lines takes some bytes to join for each of its own, not for each line."""
+    payload = "line\r\n\r\n" * 200_000 + "end\r\n"
+    file = "".join(f"WARC/1.1\r\nN: {i}\r\nContent-Length: {len(p)}\r\n\r\n{p}\r\n\r\n" for i, p in enumerate([payload, "", "\r\n\r\n", payload]))
+    start = time.process_time()
+    got = list(warc.cut_records(x.encode() for x in file.split("\r\n\r\n")))
+    assert time.process_time() - start < 5
+    assert [(f["N"], p.decode()) for f, p in got] == [("0", payload), ("1", ""), ("2", "\r\n\r\n"), ("3", payload)]
+
+
+def test_merged_index_of_many_runs(spark):
+    """Ranges of a few captures each give one order, also within repeated captures and one hot page."""
+    draw = random.Random(5)
+    rows = [(draw.choice([None, *range(40)]), f"http://{draw.choice('abz')}.org/{draw.randrange(4)}", draw.choice(["2023", "2024", None]), i) for i in range(900)]
+    rows += [(7, "http://b.org/hot", "2024", i) for i in range(900, 1400)]
+    captures = spark.createDataFrame(rows, "page_id long, url string, captured string, n long").repartition(5)
+    got = warc.merge_indexes(captures, rows=100).collect()
+    assert sorted(r.n for r in got) == list(range(1400))
+    order = [(r.url_key, r.captured is not None, r.captured or "", r.page_id is None, r.page_id or 0) for r in got]
+    assert order == sorted(order)
+    assert all((r.page_id, r.url, r.captured, r.n) == rows[r.n] for r in got)
+    assert warc.merge_indexes(captures.limit(0)).count() == 0
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
+    assert warc.merge_indexes(warc.read_archives(spark, str(tmp_path / "w")).drop("payload")).count() == 0
+
+
 def test_loser_tree_merges():
     draw = random.Random(3)
     for _ in range(200):
@@ -266,18 +303,34 @@ def test_grader_on_texts_it_has_not_seen():
     texts, grades = [*good, *bad, *mid], np.array([2] * 400 + [0] * 200 + [1] * 200)
     order = np.random.default_rng(0).permutation(800)
     fit, held = order[:600], order[600:]
-    grader = quality.fit_grader(pa.array([texts[i] for i in fit]), grades[fit])
+    grader = quality.fit_grader(quality.pack_features(pa.array([texts[i] for i in fit])), grades[fit])
     top = grader.tails(pa.array([texts[i] for i in held]))[:, -1] > 0.5
     assert np.mean(top == (grades[held] == 2)) > 0.95
     assert np.all(np.diff(grader.thresholds) >= 0)
-    assert quality.fit_grader(pa.array([], pa.string()), np.zeros(0, "i8")).tails(pa.array(["x", None])).shape == (2, 1)
+    assert quality.fit_grader([], np.zeros(0, "i8")).tails(pa.array(["x", None])).shape == (2, 1)
 
 
 def test_rated_sample_has_one_text_an_id(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)] + [(3, f"words {i}") for i in range(300)], "doc_id long, text string")
-    grades = spark.createDataFrame([(i, i % 3) for i in range(20)], "doc_id long, grade int")
-    got = quality.labelled_sample(docs, grades)
-    assert list(zip(got["text"], got["grade"], strict=True)) == [(f"text {i}", i % 3) for i in range(20)]
+    grades = spark.createDataFrame([(i, i % 3) for i in range(20)] + [(5, 9), (None, 1), (6, None)], "doc_id long, grade int")
+    got = quality.labelled_sample(docs, grades).orderBy("doc_id").collect()
+    assert [(r.text, r.grade) for r in got] == [(f"text {i}", i % 3) for i in range(20)]
+
+
+def test_packed_features_of_odd_texts():
+    """What a task packs is what grading uses; a bucket of several features holds their sum."""
+    texts = pa.array(["a b a!", None, "", _text(1, 300) + " é🙂"])
+    doc, bucket, value = quality.text_features(texts)
+    for i, packed in enumerate(quality.pack_features(texts)):
+        got = np.frombuffer(packed, quality.FEATURE)
+        want = np.bincount(bucket[doc == i], value[doc == i], quality.BUCKETS)
+        assert np.allclose(np.bincount(got["bucket"], got["value"], quality.BUCKETS), want) and len(got) == np.count_nonzero(want)
+
+
+def test_graded_empty_tables(spark, empty):
+    grader = quality.train_grader(empty, spark.createDataFrame([], "doc_id long, grade int"))
+    assert quality.grade_texts(empty, grader).count() == 0
+    assert [r.top_probability for r in quality.grade_texts(_docs(spark, ["x"]), grader).collect()] == [0.5] * 3
 
 
 def test_language_scores(spark, empty):
