@@ -219,7 +219,7 @@ def count_words(rows: DataFrame) -> DataFrame:
     common = common_words(rows)
 
     def count(batches):
-        for b in text_batches(batches, "text", 6_000_000):
+        for b in text_batches(batches, "text", 7_000_000):
             t = Tokens(b.column("text"))
             learn = b.column("train").to_numpy(zero_copy_only=False)[t.doc]
             pair, n = np.unique(t.of[learn] << 16 | t.context[learn], return_counts=True)
@@ -347,7 +347,7 @@ def list_tokens(rows: DataFrame) -> DataFrame:
     each of its tokens. The row of the end lists the texts themselves: ``ids`` and ``marks``."""
 
     def run(batches):
-        for whole in text_batches(batches, "text", 6_000_000):
+        for whole in text_batches(batches, "text", 7_000_000):
             for b in (whole.slice(i, 1 << 16) for i in range(0, whole.num_rows, 1 << 16)):
                 t = Tokens(b.column("text"))
                 order = np.sort(t.of << 32 | np.arange(len(t.of))) & 0xFFFFFFFF
