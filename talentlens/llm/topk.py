@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from talentlens.llm.tables import materialize
 
 SCALE = 1024
-BLOCK, QUERIES = 8192, 2048
+#: Vectors and queries that meet in one task. Each vector is sent once for every block of queries.
+BLOCK, QUERIES = 8192, 8192
 LEVELS = 16
 #: Shares of all segments after which a query looks whether it can stop.
 STOPS = (0.15, 0.3, 0.5, 0.75)
@@ -77,8 +78,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_: str = "vec_id"
     """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` best other rows.
 
     Scores are inner products of the quantised vectors; ties go to the smaller id. Vectors that are
-    null or have a null, NaN or infinite component take no part, nor do rows without an id. A
-    repeated row is another row: it can be a result of its twin and is a query of its own.
+    null or have a null, NaN or infinite component take no part, nor do rows without an id. Only
+    vectors of equal length have a score. A repeated row is another row: it can be a result of its
+    twin and is a query of its own.
     """
     usable = F.col("v").isNotNull() & (F.size("v") > 0) & F.forall(
         "v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -86,15 +88,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_: str = "vec_id"
     rows = vectors.select(F.col(id_).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"))
     rows = materialize(
         rows.where(usable & F.col("id").isNotNull())
-        .select("id", quantised(F.col("v")).alias("v"), "asks", F.monotonically_increasing_id().alias("row")),
+        .select("id", quantised(F.col("v")).alias("v"), F.size("v").alias("length"), "asks", F.monotonically_increasing_id().alias("row")),
         "search-vectors",
     )
     total = rows.agg(F.count("*").alias("n"), F.count(F.when(F.col("asks"), 1)).alias("q")).first()
     blocks, parts = max(1, -(-total.n // BLOCK)), max(1, -(-total.q // QUERIES))
     # Every block of vectors meets every block of queries; both have a fixed size.
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    kept = rows.select("id", "v", "row", F.pmod(F.xxhash64("row"), blocks).cast("int").alias("block"), every(parts).alias("part"))
-    asked = rows.where("asks").select("id", "v", "row", every(blocks).alias("block"), F.pmod(F.xxhash64("row"), parts).cast("int").alias("part"))
+    kept = rows.select("id", "v", "length", "row", F.pmod(F.xxhash64("row"), blocks).cast("int").alias("block"), every(parts).alias("part"))
+    asked = rows.where("asks").select("id", "v", "length", "row", every(blocks).alias("block"), F.pmod(F.xxhash64("row"), parts).cast("int").alias("part"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [np.zeros(0, "i8")] * 4
@@ -112,7 +114,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_: str = "vec_id"
             out = [np.concatenate(x) for x in zip(*found, strict=True)]
         return pa.table(dict(zip(("row", "query_id", "vec_id", "score"), map(pa.array, out), strict=True)))
 
-    found = kept.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(
+    meet = ["block", "part", "length"]
+    found = kept.groupBy(*meet).cogroup(asked.groupBy(*meet)).applyInArrow(
         search, "row bigint, query_id bigint, vec_id bigint, score bigint"
     )
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")

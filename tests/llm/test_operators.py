@@ -243,6 +243,22 @@ def test_search_is_exact(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_search_among_vectors_of_different_lengths(spark, monkeypatch):
+    """Only vectors as long as the query are found, over several blocks of vectors and of queries."""
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    monkeypatch.setattr(topk, "QUERIES", 8)
+    draw = random.Random(4)
+    rows = [(i, [draw.randrange(-9, 9) / 4 for _ in range(1 + i % 3)]) for i in range(60)] + [(60, [1.0] * 7), (61, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = []
+    for q, v in rows[:60]:
+        score = lambda w: sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in zip(v, w, strict=True))
+        best = sorted((-score(w), i) for i, w in rows if len(w) == len(v) and i != q)[:10]
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, topk.top_k(table, topk.F.lit(True)).collect())) == want
+    assert topk.top_k(table.limit(0), topk.F.lit(True)).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     texts = ["a\r\n\r\nWARC/1.1\r\nb", None, "", "x\r\n", "\r\n\r\n", "x\r\n\r\n\r", "a\r\n\r\nWARC/1.1\r\nb", "é🙂\r\r\n\r\n\n"]
     pages = spark.createDataFrame([(i, f"http://www.b{i % 3}.org:80/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
