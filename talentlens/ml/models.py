@@ -218,10 +218,13 @@ def placed(train: DataFrame) -> DataFrame:
     return number_copies(train).drop("copy")
 
 
-def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel, dict[str, PipelineModel]]:
+def fit_models(
+    train: DataFrame, specs: list[ModelSpec], memory_mb: int = 512,
+) -> tuple[PipelineModel, dict[str, PipelineModel]]:
     """Fit the preprocessor once, then every catalog model on the same prepared rows.
 
-    The prepared training rows are cached for the fits and released afterwards.
+    ``memory_mb`` is what each task may use for tree nodes; it decides the number of passes, not the
+    models. The prepared training rows are cached for the fits and released afterwards.
     """
     train = placed(train)
     preprocessor = fit_preprocessor(train)
@@ -231,7 +234,7 @@ def fit_models(train: DataFrame, specs: list[ModelSpec]) -> tuple[PipelineModel,
     try:
         models = {}
         for spec in specs:
-            fitted = estimator_for(spec, max_bins=bins).fit(prepared)
+            fitted = estimator_for(spec, bins, memory_mb).fit(prepared)
             models[spec.model_key] = PipelineModel(stages=[*preprocessor.stages, fitted])
     finally:
         prepared.unpersist()

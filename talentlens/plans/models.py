@@ -16,6 +16,7 @@ from talentlens.functions import finite, performance_tier, round_binary
 from talentlens.ml import evaluation, explain
 from talentlens.ml import models as M
 from talentlens.ml.least_squares import fit_least_squares
+from talentlens.ml.tuning import tune_depth
 from talentlens.operators import scoring
 from talentlens.operators.drift import error_by_month
 from talentlens.operators.standing import join_small
@@ -245,6 +246,12 @@ def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_by_month(lines, {k: M.model_scorer(m) for k, m in models.items()}, known)
 
 
+def tune_tree_depth(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (4, 6, 8, 10)) -> DataFrame:
+    """Error of the catalog's tree and forest at each depth; only training rows take part."""
+    train = M.split_train_test(read_employees(spark, data_dir)).where("split = 'train'").drop("split")
+    return tune_depth(train, M.catalog_specs(read_model_catalog(spark, data_dir)), list(depths))
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.split_train_test(read_employees(spark, data_dir))
 
