@@ -30,7 +30,9 @@ LETTER, OTHER = rf"[^\W\d_{RAISED}]", rf"[^\w{SPACE}]|[\d_{RAISED}]"
 OTHER = f"(?:{OTHER})"
 CHUNK = re.compile(f"{SPACE}*(?:{LETTER}+|{OTHER}+)|{SPACE}+")
 #: Encoded chunks that a task keeps for reuse before it starts again.
-CACHE_CHUNKS = 600_000
+CACHE_CHUNKS = 200_000
+#: Pairs of neighbouring pieces that a task keeps for reuse.
+CACHE_PAIRS = 200_000
 
 
 class PieceCoder:
@@ -81,7 +83,7 @@ class PieceCoder:
         key = (before, piece)
         known = self._fits.get(key)
         if known is None:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) > CACHE_PAIRS:
                 self._fits.clear()
             own = [piece] if before is None else [before, piece]
             known = self._fits[key] = self.merged("".join(own)) == own
@@ -153,6 +155,7 @@ class PieceCoder:
         """Free what was kept for reuse; Spark's Python workers outlive their tasks."""
         self._chunks.clear()
         self._fits.clear()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, text: str | None) -> np.ndarray:
         ids = self.code(text)[0]

@@ -116,3 +116,5 @@ def text_batches(batches, column: str, chars: int = 4_000_000):
                 low += 1
     if held:
         yield joined()
+    held.clear()
+    pa.default_memory_pool().release_unused()  # Spark's Python workers outlive their tasks
