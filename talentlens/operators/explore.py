@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -216,35 +218,58 @@ FROM b GROUP BY department, bucket
 CORRELATION_COLUMNS = list(S.NUMERIC_COLUMNS)
 
 
+def _pair_sums(batches, pairs: list[tuple[int, int]]):
+    """Sums for each pair of columns over the rows that have both: a record of ``_PAIR_SUMS`` a pair and task."""
+    first, second = np.array(pairs).T
+    total, low, high = None, np.inf, -np.inf
+    for b in batches:
+        if not b.num_rows:
+            continue
+        there = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in b.columns])
+        x = np.stack([c.fill_null(0.0).to_numpy() for c in b.columns])
+        one, square = there.astype("f8"), x * x
+        with_other = [one @ one.T, x @ one.T, square @ one.T, x @ x.T]
+        # Least and greatest value of each column where the other one has a value too.
+        both = [there & other for other in there]
+        low = np.minimum(low, np.stack([np.where(k, x, np.inf).min(1) for k in both], 1))
+        high = np.maximum(high, np.stack([np.where(k, x, -np.inf).max(1) for k in both], 1))
+        total = np.stack(with_other) if total is None else total + with_other
+    if total is None:
+        return
+    n, own, squares, products = total
+    columns = [
+        np.arange(len(pairs), dtype="i4"), n[first, second].astype("i8"), own[first, second], own[second, first],
+        squares[first, second], squares[second, first], products[first, second],
+        low[first, second], high[first, second], low[second, first], high[second, first],
+    ]
+    yield pa.record_batch([pa.array(c) for c in columns], [c.split()[0] for c in _PAIR_SUMS.split(", ")])
+
+
+_PAIR_SUMS = (
+    "pair int, pair_count bigint, sa double, sb double, aa double, bb double, ab double, "
+    "low_a double, high_a double, low_b double, high_b double"
+)
+
+
 def correlation_matrix(emp: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of numeric columns over rows where both are finite.
 
-    Each row is unpivoted into its 45 (pair, a, b) values inside the scan's stage and one
-    aggregation keyed by pair sums values, squares and products; the partial
-    aggregation leaves at most 45 rows per task before the shuffle. Null when fewer than
-    two rows or either column is constant over them.
+    Each task sums values, squares and products of all pairs at once, as products of matrices, and
+    leaves 45 rows to add up. Null when fewer than two rows or either column is constant over them.
     """
     cols = CORRELATION_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    numbers = [(cols.index(a), cols.index(b)) for a, b in pairs]
     values = {c: finite(F.col(c).cast("double")) for c in cols}
     # Sums of products are exact enough once columns are near 0 and of one size.
     shape = emp.agg(*[f(values[c]).alias(f"{k}_{c}") for c in cols for k, f in (("mean", F.avg), ("size", F.stddev_pop))]).first()
     values = {c: (values[c] - (shape[f"mean_{c}"] or 0.0)) / (shape[f"size_{c}"] or 1.0) for c in cols}
-    stacked = spread(emp).select(F.inline(F.array(*[
-        F.struct(
-            F.lit(i).alias("pair"),
-            values[a].alias("a"),
-            values[b].alias("b"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    a, b = F.col("a"), F.col("b")
-    stats = stacked.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("pair_count"),
-        *[F.sum(x).alias(n) for n, x in (("sa", a), ("sb", b), ("aa", a * a), ("bb", b * b), ("ab", a * b))],
+    sums = spread(emp).select(*[v.alias(c) for c, v in values.items()]).mapInArrow(lambda batches: _pair_sums(batches, numbers), _PAIR_SUMS)
+    stats = sums.groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in ("pair_count", "sa", "sb", "aa", "bb", "ab")],
         # The variance of a constant column is only almost zero.
-        ((F.min(a) < F.max(a)) & (F.min(b) < F.max(b))).alias("varied"),
-    )
+        ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("varied"),
+    ).where("pair_count > 0")
     n, col = F.col("pair_count"), F.col
     spread_of = lambda square, total: n * col(square) - col(total) * col(total)
     size = F.sqrt(spread_of("aa", "sa")) * F.sqrt(spread_of("bb", "sb"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from talentlens.operators import explore
 from talentlens.plans import requests as R
 from talentlens.plans import workforce as W
+from talentlens.sources.tables import read_employees
 
 
 def plan(df) -> str:
@@ -41,3 +43,10 @@ def test_no_python_evaluation_or_pair_joins(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in p, node
+
+
+def test_correlations_keep_one_row_an_employee(spark, small_dir):
+    """Pairs of columns are summed within the tasks; no employee becomes a row for each pair."""
+    got = explore.correlation_matrix(read_employees(spark, small_dir))
+    assert "Generate" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == 45
