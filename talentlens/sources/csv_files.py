@@ -114,7 +114,8 @@ def csv_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     fields = lambda c: F.array(*[F.col(c)[f"c{i}"] for i in range(width)])
     header = F.regexp_replace("header", "^\ufeff|\r$", "")
     named = headers.select("file", split(header).alias("h")).select("file", F.transform(fields("h"), lambda n: F.trim(F.replace(n, F.lit("\t"), F.lit(" ")))).alias("names"))
-    joined = records.select("file", split(F.col("record")).alias("r")).join(named, "file")
+    # A row for each file: joined where the records are, so that a large file stays spread over its tasks.
+    joined = records.select("file", split(F.col("record")).alias("r")).join(F.broadcast(named), "file")
     joined = joined.select(fields("r").alias("fields"), "names")
     at = lambda n: F.array_position("names", F.lit(n)).cast("int")
     return joined.select(*[F.when(at(n) > 0, F.try_element_at("fields", at(n))).alias(n) for n in names])

@@ -62,3 +62,17 @@ def test_employee_files_with_other_column_orders(spark, tmp_path):
     full, short = got.where("manager_rating is not null"), got.where("manager_rating is null")
     assert sorted(map(tuple, full.collect())) == sorted(rows * 2)
     assert {tuple(r[:9]) for r in short.collect()} == {r[:9] for r in rows} and short.where(F.col("performance_rating").isNotNull()).isEmpty()
+
+
+def test_rows_of_one_file_stay_in_their_tasks(spark, tmp_path):
+    """Headers go to the records: a join by file would put all rows of a file in one task."""
+    rows = spark.range(5000).select(F.col("id").cast("string").alias("a"), F.lit("made up").alias("b"))
+    rows.repartition(1).write.option("header", True).csv(str(tmp_path / "one"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = csv_fields(spark, str(tmp_path / "one"), ["a", "b"])
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert got.where("b = 'made up'").agg(F.countDistinct("a")).first()[0] == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
