@@ -156,3 +156,17 @@ def test_csv_file_gives_the_table_back(spark, tmp_path):
 def test_blank_lines_are_no_requests(spark, tmp_path):
     (tmp_path / "r.jsonl").write_text('{"a": 1}\n\n \t\n{bad\n{"a": 1}')
     assert sorted(r.payload for r in read_request_lines(spark, str(tmp_path)).collect()) == ['{"a": 1}', '{"a": 1}', "{bad"]
+
+
+def test_large_forest_grows_in_several_fits(spark, medium_dir, monkeypatch):
+    """However many rows there are, sums for tree nodes come from a bounded number of partitions and trees."""
+    monkeypatch.setattr(M, "ROWS_A_PARTITION", 100)
+    emp = M.complete_rows(read_employees(spark, medium_dir))
+    assert M.placed(emp).rdd.getNumPartitions() == M.PARTITIONS
+    spec = M.ModelSpec("forest", "", "forest", max_depth=3, num_trees=25, seed=42)
+    first, second = (M.fit_models(emp.repartition(n), [spec])[1]["forest"] for n in (3, 7))
+    forest = first.stages[-1]
+    assert forest.getNumTrees == 25 and len({t.toDebugString.split("\n", 1)[1] for t in forest.trees}) == 25
+    assert forest.toDebugString.split("\n", 1)[1] == second.stages[-1].toDebugString.split("\n", 1)[1]
+    row = first.transform(emp.limit(1)).select("features_tree", M.PREDICTION).first()
+    assert abs(row[1] - sum(t.predict(row[0]) for t in forest.trees) / 25) < 1e-9
