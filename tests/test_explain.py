@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from talentlens import schema as S
 from talentlens.ml import explain
 from talentlens.ml import models as M
-from talentlens.operators import drift
+from talentlens.operators import drift, scoring
 from talentlens.plans import models as PM
 from talentlens.sources.tables import read_employees
 
@@ -120,3 +120,25 @@ def test_promotion_readiness(spark, small_dir, emp):
     for r in got:
         assert r.experience >= 5 and r.department_ready == ready[r.department] and r.department_rated == rated[r.department]
     assert PM.promotion_readiness(spark, small_dir, min_rating=4.5).count() <= len(got)
+
+
+def test_scoring_moves_no_employee_row(emp, models):
+    """Categories are looked up where the rows are, and an employee's variants stay in their task."""
+    model = models["decision_tree"]
+    moved = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    known = M.known_categories(emp.sparkSession, model)
+    marked = scoring.mark_unknown_categories(emp.withColumn("status", F.lit("ok")), known, "status", None)
+    assert moved(marked) == 0 and moved(explain.explain_predictions(emp, model)) == 0
+
+
+def test_effects_across_batches(spark, emp, models):
+    """An employee's variants stay together when Arrow batches end between them."""
+    some = emp.where("employee_id is not null").limit(40).persist()
+    expected = Counter(map(str, explain.explain_predictions(some, models["decision_tree"]).collect()))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert Counter(map(str, explain.explain_predictions(some, models["decision_tree"]).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        some.unpersist()
