@@ -142,3 +142,9 @@ def test_effects_across_batches(spark, emp, models):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
         some.unpersist()
+
+
+def test_percentile_lookup_moves_no_scored_row(emp, models):
+    model = models["decision_tree"]
+    assessed = scoring.assess_employees(emp, M.model_scorer(model), M.known_categories(emp.sparkSession, model))
+    assert "Exchange hashpartitioning" not in assessed._jdf.queryExecution().executedPlan().toString()
