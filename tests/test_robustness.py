@@ -170,3 +170,13 @@ def test_large_forest_grows_in_several_fits(spark, medium_dir, monkeypatch):
     assert forest.toDebugString.split("\n", 1)[1] == second.stages[-1].toDebugString.split("\n", 1)[1]
     row = first.transform(emp.limit(1)).select("features_tree", M.PREDICTION).first()
     assert abs(row[1] - sum(t.predict(row[0]) for t in forest.trees) / 25) < 1e-9
+
+
+def test_a_fit_grows_few_trees_however_few_partitions(spark, medium_dir, monkeypatch):
+    """Sums for the nodes of all trees at once take many times the room of the table."""
+    fits, fit = [], M.RandomForestRegressor.fit
+    monkeypatch.setattr(M.RandomForestRegressor, "fit", lambda self, rows: fits.append(self.getNumTrees()) or fit(self, rows))
+    emp = M.complete_rows(read_employees(spark, medium_dir))
+    spec = M.ModelSpec("forest", "", "forest", max_depth=2, num_trees=45, seed=42)
+    assert M.fit_models(emp, [spec])[1]["forest"].stages[-1].getNumTrees == 45
+    assert sum(fits) == 45 and max(fits) <= M.TREES_AT_ONCE
